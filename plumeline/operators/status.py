@@ -23,25 +23,36 @@ def status_rule(last_seen, last_pm25, pm_24h, temp_recent, as_of, cfg: RunConfig
     )
 
 
-def sensor_status(readings: DataFrame, cfg: RunConfig = RunConfig()) -> DataFrame:
-    """One row per reporting sensor: last seen, last PM time, recent heat, 24 h PM count, status.
+def status_inputs(readings: DataFrame, cfg: RunConfig = RunConfig()) -> DataFrame:
+    """Per sensor: last seen, last PM time and hottest minute of the recent window, 24 h PM count.
 
-    One conditional aggregation per sensor replaces three scans; it combines
-    map-side, so a sensor holding most rows costs one small partial buffer per task.
-    Windows are inclusive with no upper bound.
+    One conditional aggregation replaces three scans; it combines map-side,
+    so a sensor holding most rows costs one small partial buffer per task.
+    Windows are inclusive with no upper bound; ``pm_24h`` is NULL, not 0,
+    for a sensor with no row in its window.
     """
     as_of = as_of_lit(cfg.as_of)
     ts = F.col("timestamp")
     recent = ts >= as_of - F.expr(f"INTERVAL {cfg.recent_h} HOURS")
     day = ts >= as_of - F.expr(f"INTERVAL {cfg.day_h} HOURS")
-    agg = readings.groupBy("sn").agg(
+    return readings.groupBy("sn").agg(
         F.max(ts).alias("last_seen"),
         F.max(F.when(recent & F.col("pm25").isNotNull(), ts)).alias("last_pm25"),
         F.max(F.when(recent, F.col("temp"))).alias("temp_recent"),
         F.sum(F.when(day, F.col("pm25").isNotNull().cast("long"))).alias("pm_24h"),
     )
-    status = status_rule(F.col("last_seen"), F.col("last_pm25"), F.col("pm_24h"), F.col("temp_recent"), as_of, cfg)
-    return agg.withColumn("status", status).select(*STATUS_COLUMNS).orderBy("sn")
+
+
+def finish_status(parts: DataFrame, cfg: RunConfig = RunConfig()) -> DataFrame:
+    """Apply the five-way rule to status inputs."""
+    status = status_rule(F.col("last_seen"), F.col("last_pm25"), F.col("pm_24h"), F.col("temp_recent"),
+                         as_of_lit(cfg.as_of), cfg)
+    return parts.withColumn("status", status).select(*STATUS_COLUMNS)
+
+
+def sensor_status(readings: DataFrame, cfg: RunConfig = RunConfig()) -> DataFrame:
+    """One row per reporting sensor: last seen, last PM time, recent heat, 24 h PM count, status; by sn."""
+    return finish_status(status_inputs(readings, cfg), cfg).orderBy("sn")
 
 
 def latest_per_sensor(readings: DataFrame, cfg: RunConfig = RunConfig()) -> DataFrame:
