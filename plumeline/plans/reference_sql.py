@@ -12,7 +12,11 @@ from importlib import resources
 NAMES = (
     "hourly_rollup", "day_pm_counts", "hourly_qc", "status_histogram", "pm_availability_by_temp",
     "day_inventory", "monitor_current", "duplicate_curves", "sensor_day_grid", "fetch_outcomes",
-    "pull_reliability", "sensor_day_coverage", "parse_readings", "rejected_records", "guard_pm",
+    "pull_reliability", "sensor_day_coverage", "parse_readings", "rejected_records", "guard_pm", "calibrate_pm25", "calibrate_o3", "calibrate_hourly",
+    "calibration_coverage", "calibration_by_sensor", "effective_curves", "colocation_pairs", "monthly_drift",
+    "fit_o3_curves", "ingest_readings", "repair_gap", "ingest_health", "parse_wind", "guard_wind",
+    "stream_wind_refresh", "ingest_wind", "export_wind", "wind_hourly_circular", "wind_rose", "pollution_rose",
+    "export_feed",
     "stream_refresh", "store_span", "sensor_status", "latest_per_sensor",
 )
 

@@ -1,0 +1,4 @@
+-- uses: calibrated_cte
+SELECT sn, hour_utc, n_obs, n_pm25, pm25, pm10, pm1, o3, co, no2, rh, "temp", temp_max, geo_lat, geo_lon,
+       pm_status, hour_complete, pm25_cal, o3_cal
+FROM calibrated

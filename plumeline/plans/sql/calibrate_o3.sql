@@ -1,0 +1,2 @@
+-- uses: calibrated_cte
+SELECT sn, hour_utc, o3_cal FROM calibrated

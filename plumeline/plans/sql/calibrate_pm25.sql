@@ -1,0 +1,2 @@
+-- uses: calibrated_cte
+SELECT sn, hour_utc, pm25_cal FROM calibrated

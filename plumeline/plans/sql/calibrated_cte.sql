@@ -1,0 +1,40 @@
+-- uses: hourly_cte
+-- Effective curve lines (lowest line of a repeated pair) and the calibrated hourly table.
+-- Deployment parameters: AQS-100001 excluded, AQS-100002 forced to the pool, pool id NETWORK_POOL.
+, lines AS (
+  SELECT * FROM curve_rows
+  QUALIFY row_number() OVER (PARTITION BY sensor_id, pollutant ORDER BY line_no) = 1
+),
+pm_own AS (SELECT * FROM lines WHERE pollutant = 'PM2.5'),
+pm_pool AS (SELECT * FROM lines WHERE pollutant = 'PM2.5' AND sensor_id = 'NETWORK_POOL'),
+o3_own AS (SELECT * FROM lines WHERE pollutant = 'O3'),
+choice AS (
+  SELECT h.*,
+         CASE WHEN h.sn = 'AQS-100001' THEN 'excluded'
+              WHEN h.sn = 'AQS-100002' OR po.line_no IS NULL THEN
+                   CASE WHEN pp.line_no IS NOT NULL THEN 'pool' ELSE 'none' END
+              ELSE 'own' END AS pm_source,
+         CASE WHEN h.sn = 'AQS-100001' THEN 'excluded'
+              WHEN h.sn = 'AQS-100002' OR oo.line_no IS NULL THEN 'none'
+              ELSE 'own' END AS o3_source,
+         po.b_intercept + po.b_pm25_raw * h.pm25 + po.b_pm1_raw * h.pm1 + po.b_pm10_raw * h.pm10
+           + po.b_met_rh * h.rh + po.b_met_temp * h."temp" AS own_pm,
+         pp.b_intercept + pp.b_pm25_raw * h.pm25 + pp.b_pm1_raw * h.pm1 + pp.b_pm10_raw * h.pm10
+           + pp.b_met_rh * h.rh + pp.b_met_temp * h."temp" AS pool_pm,
+         oo.b_intercept + oo.b_o3_ppm * (h.o3 / 1000e0) AS own_o3
+  FROM hourly h
+  LEFT JOIN pm_own po ON po.sensor_id = h.sn
+  LEFT JOIN pm_pool pp ON TRUE
+  LEFT JOIN o3_own oo ON oo.sensor_id = h.sn
+),
+raw_cal AS (
+  SELECT *, CASE WHEN pm_source = 'own' THEN own_pm WHEN pm_source = 'pool' THEN pool_pm END AS pm_raw,
+         CASE WHEN o3_source = 'own' THEN own_o3 END AS o3_cal
+  FROM choice
+),
+calibrated AS (
+  SELECT sn, hour_utc, n_obs, n_pm25, pm25, pm10, pm1, o3, co, no2, rh, "temp", temp_max, geo_lat, geo_lon,
+         pm_status, hour_complete,
+         CASE WHEN pm_raw < 0 THEN 0e0 ELSE pm_raw END AS pm25_cal, o3_cal, pm_raw, pm_source, o3_source
+  FROM raw_cal
+)

@@ -1,0 +1,5 @@
+-- uses: calibrated_cte
+SELECT count(*)::BIGINT AS n_hours, count(pm25_cal)::BIGINT AS n_pm25_cal,
+       100e0 * count(pm25_cal) / greatest(count(*), 1) AS pct_pm25,
+       count(o3_cal)::BIGINT AS n_o3_cal, 100e0 * count(o3_cal) / greatest(count(*), 1) AS pct_o3
+FROM calibrated

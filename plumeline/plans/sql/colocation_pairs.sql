@@ -1,0 +1,11 @@
+-- uses: hourly_cte
+, mon AS (
+  SELECT site, hour_utc AT TIME ZONE 'UTC' AS hour_utc,
+         arg_max_null(pm25, reported_at) AS ref_pm25, arg_max_null(o3, reported_at) AS ref_o3,
+         arg_max_null(qualifier, reported_at) AS qualifier
+  FROM monitor_hours GROUP BY 1, 2
+)
+SELECT h.sn, r.site, h.hour_utc, h.n_obs, h.pm25, h.pm1, h.pm10, h.o3, h.rh, h."temp", m.ref_pm25, m.ref_o3
+FROM hourly h
+JOIN sensor_roster r ON r.sn = h.sn AND r.role = 'colocation'
+JOIN mon m ON m.site = r.site AND m.hour_utc = h.hour_utc AND m.qualifier IN ('V', 'P')

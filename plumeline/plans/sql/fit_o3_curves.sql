@@ -1,0 +1,17 @@
+-- uses: hourly_cte
+-- Simple least squares per co-located sensor: monitor ozone (ppm) on sensor ozone (ppm).
+, mon AS (
+  SELECT site, hour_utc AT TIME ZONE 'UTC' AS hour_utc,
+         arg_max_null(o3, reported_at) AS ref_o3, arg_max_null(qualifier, reported_at) AS qualifier
+  FROM monitor_hours GROUP BY 1, 2
+),
+p AS (
+  SELECT h.sn, h.o3 / 1000e0 AS x, m.ref_o3 AS y
+  FROM hourly h
+  JOIN sensor_roster r ON r.sn = h.sn AND r.role = 'colocation'
+  JOIN mon m ON m.site = r.site AND m.hour_utc = h.hour_utc AND m.qualifier IN ('V', 'P')
+  WHERE h.o3 IS NOT NULL AND m.ref_o3 IS NOT NULL
+)
+SELECT sn, 'O3' AS pollutant, regr_intercept(y, x) AS b_intercept, regr_slope(y, x) AS b_o3_ppm,
+       count(*)::BIGINT AS n_hours, regr_r2(y, x) AS r2
+FROM p GROUP BY sn HAVING count(*) >= 2 AND var_pop(x) > 0
