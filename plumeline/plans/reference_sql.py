@@ -16,7 +16,9 @@ NAMES = (
     "calibration_coverage", "calibration_by_sensor", "effective_curves", "colocation_pairs", "monthly_drift",
     "fit_o3_curves", "ingest_readings", "repair_gap", "ingest_health", "parse_wind", "guard_wind",
     "stream_wind_refresh", "ingest_wind", "export_wind", "wind_hourly_circular", "wind_rose", "pollution_rose",
-    "export_feed",
+    "export_feed", "hourly_gap_fill", "outage_episodes", "hourly_30d_extract", "repull_changes", "late_arrivals",
+    "pm_guard_report", "fleet_roster_check", "fetch_window_backlog", "restore_store", "archive_days",
+    "archive_wind_days", "compare_store_archive",
     "stream_refresh", "store_span", "sensor_status", "latest_per_sensor",
 )
 

@@ -1,5 +1,5 @@
 -- uses: calibrated_cte
 SELECT sn, any_value(pm_source) AS pm25_source, any_value(o3_source) AS o3_source, count(*)::BIGINT AS n_hours,
        count(pm25_cal)::BIGINT AS n_pm25_cal, count(o3_cal)::BIGINT AS n_o3_cal,
-       count_if(coalesce(pm_raw < 0, false))::BIGINT AS zero_floored
+       count(*) FILTER (WHERE coalesce(pm_raw < 0, false))::BIGINT AS zero_floored
 FROM calibrated GROUP BY sn

@@ -1,0 +1,13 @@
+-- uses: hourly_cte
+, sensors AS (
+  SELECT sn FROM sensor_roster WHERE retired_at IS NULL
+  UNION SELECT sn FROM sensor_minutes
+),
+grid AS (
+  SELECT s.sn, h.hour_utc FROM sensors s,
+       generate_series(TIMESTAMP '2025-05-01 00:00:00', TIMESTAMP '2025-05-25 23:00:00', INTERVAL 1 HOUR) AS h(hour_utc)
+)
+SELECT g.sn, g.hour_utc, coalesce(h.n_obs, 0)::BIGINT AS n_obs, coalesce(h.n_pm25, 0)::BIGINT AS n_pm25,
+       h.pm25, h.rh, h.temp_max, coalesce(h.pm_status, 'offline') AS pm_status,
+       coalesce(h.hour_complete, false) AS hour_complete
+FROM grid g LEFT JOIN hourly h ON g.sn = h.sn AND g.hour_utc = h.hour_utc

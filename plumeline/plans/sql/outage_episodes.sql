@@ -1,0 +1,22 @@
+-- uses: hourly_cte
+, sensors AS (
+  SELECT sn FROM sensor_roster WHERE retired_at IS NULL
+  UNION SELECT sn FROM sensor_minutes
+),
+grid AS (
+  SELECT s.sn, h.hour_utc FROM sensors s,
+       generate_series(TIMESTAMP '2025-05-01 00:00:00', TIMESTAMP '2025-05-25 23:00:00', INTERVAL 1 HOUR) AS h(hour_utc)
+),
+filled AS (
+  SELECT g.sn, g.hour_utc, coalesce(h.pm_status, 'offline') AS pm_status
+  FROM grid g LEFT JOIN hourly h ON g.sn = h.sn AND g.hour_utc = h.hour_utc
+),
+marked AS (
+  SELECT *, CASE WHEN lag(pm_status) OVER (PARTITION BY sn ORDER BY hour_utc) = pm_status THEN 0 ELSE 1 END AS brk
+  FROM filled
+),
+runs AS (
+  SELECT *, sum(brk) OVER (PARTITION BY sn ORDER BY hour_utc ROWS UNBOUNDED PRECEDING) AS run_id FROM marked
+)
+SELECT sn, pm_status AS status, min(hour_utc) AS start_hour, max(hour_utc) AS end_hour, count(*)::BIGINT AS n_hours
+FROM runs WHERE pm_status <> 'ok' GROUP BY sn, pm_status, run_id

@@ -11,12 +11,12 @@ fetches AS (
   FROM tagged GROUP BY fid, sn, requested_day, endpoint
 ),
 a AS (
-  SELECT sn, endpoint, count(*)::BIGINT AS attempts, count_if(NOT ok)::BIGINT AS failed_attempts
+  SELECT sn, endpoint, count(*)::BIGINT AS attempts, count(*) FILTER (WHERE NOT ok)::BIGINT AS failed_attempts
   FROM pull_attempts GROUP BY 1, 2
 ),
 f AS (
-  SELECT sn, endpoint, count(*)::BIGINT AS fetches, count_if(attempts > 1)::BIGINT AS retried,
-         count_if(NOT ok)::BIGINT AS failed_fetches, count_if(ok AND n_records = 0)::BIGINT AS empty_fetches
+  SELECT sn, endpoint, count(*)::BIGINT AS fetches, count(*) FILTER (WHERE attempts > 1)::BIGINT AS retried,
+         count(*) FILTER (WHERE NOT ok)::BIGINT AS failed_fetches, count(*) FILTER (WHERE ok AND n_records = 0)::BIGINT AS empty_fetches
   FROM fetches GROUP BY 1, 2
 )
 SELECT a.sn, a.endpoint, a.attempts, a.failed_attempts, f.fetches, f.retried, f.failed_fetches,

@@ -3,7 +3,7 @@
   SELECT sn, max("timestamp") AS last_seen,
          max("timestamp") FILTER (WHERE "timestamp" >= TIMESTAMP '2025-05-31 18:00:00' AND pm25 IS NOT NULL) AS last_pm25,
          max("temp") FILTER (WHERE "timestamp" >= TIMESTAMP '2025-05-31 18:00:00') AS temp_recent,
-         CASE WHEN count_if("timestamp" >= TIMESTAMP '2025-05-31 00:00:00') > 0
+         CASE WHEN count(*) FILTER (WHERE "timestamp" >= TIMESTAMP '2025-05-31 00:00:00') > 0
               THEN count(pm25) FILTER (WHERE "timestamp" >= TIMESTAMP '2025-05-31 00:00:00') END::BIGINT AS pm_24h
   FROM refreshed GROUP BY sn
 )
