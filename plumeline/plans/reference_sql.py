@@ -18,7 +18,8 @@ NAMES = (
     "stream_wind_refresh", "ingest_wind", "export_wind", "wind_hourly_circular", "wind_rose", "pollution_rose",
     "export_feed", "hourly_gap_fill", "outage_episodes", "hourly_30d_extract", "repull_changes", "late_arrivals",
     "pm_guard_report", "fleet_roster_check", "fetch_window_backlog", "restore_store", "archive_days",
-    "archive_wind_days", "compare_store_archive",
+    "archive_wind_days", "compare_store_archive", "status_timeline", "wind_ingest_report", "stream_status",
+    "load_curves",
     "stream_refresh", "store_span", "sensor_status", "latest_per_sensor",
 )
 
