@@ -22,14 +22,36 @@ from plumeline.schemas import (
 LANDING_KEY = ("pull_id", "pos")
 
 
+def spread(pulls: DataFrame) -> DataFrame:
+    """Hash-distribute a landing scan by ``(pull_id, pos)`` when it has fewer partitions than cores.
+
+    A few large files give a few scan tasks, and JSON parsing is the costly
+    step, so it is spread before parsing. The hash layout also satisfies the
+    de-duplication on ``(pull_id, pos)``, which then needs no shuffle of its
+    own. A scan that is already wide is left as it is.
+    """
+    cores = pulls.sparkSession.sparkContext.defaultParallelism
+    if pulls.rdd.getNumPartitions() >= cores:
+        return pulls
+    return pulls.repartition(cores, *LANDING_KEY)
+
+
 def distinct_landing(pulls: DataFrame) -> DataFrame:
-    """One row per ``(pull_id, pos)``: rows landed twice are copies, so any one serves."""
-    return pulls.dropDuplicates(list(LANDING_KEY))
+    """One row per ``(pull_id, pos)``.
+
+    Rows landed twice are exact copies, so a plain ``distinct`` is exact; it
+    plans as a hash aggregation with no buffers (``dropDuplicates`` would keep
+    ``first()`` string buffers and fall back to a sort-based aggregation).
+    """
+    return pulls.distinct()
 
 
 def _decoded(pulls: DataFrame, schema, dedupe: bool) -> DataFrame:
+    pulls = spread(pulls)
     rows = distinct_landing(pulls) if dedupe else pulls
-    return rows.withColumn("r", F.from_json("record", schema))
+    # Parsed inside a generator: a later filter on a parsed field cannot be
+    # pushed below it, so each record is parsed once, not once per use.
+    return rows.select("*", F.inline(F.array(F.struct(F.from_json("record", schema).alias("r")))))
 
 
 def _sn_and_time(r: str = "r") -> dict:
