@@ -10,6 +10,7 @@ from plumeline.operators import colocation as M
 from plumeline.operators.fitting import ols_fit, r_squared
 from plumeline.operators.hourly import hourly_qc as build_hourly
 from plumeline.plans.fleet import DEFAULT, tables
+from plumeline.session import checkpoint_root
 
 PM_INPUTS = ("pm25", "pm1", "pm10", "rh", "temp")
 PM_COEFS = ("b_pm25_raw", "b_pm1_raw", "b_pm10_raw", "b_met_rh", "b_met_temp")
@@ -82,6 +83,12 @@ def pairs(spark: SparkSession, folder: str) -> DataFrame:
     return M.colocation_pairs(build_hourly(t.minutes, DEFAULT), t.roster, t.monitor)
 
 
+def training_pairs(spark: SparkSession, folder: str) -> DataFrame:
+    """Co-location pairs computed once into the shared checkpoint folder; the fits pass over them several times."""
+    checkpoint_root(spark)
+    return pairs(spark, folder).checkpoint(eager=True)
+
+
 def colocation_pairs(spark: SparkSession, folder: str) -> DataFrame:
     """Co-located sensor-hours paired with the monitor's valid value."""
     return pairs(spark, folder)
@@ -110,19 +117,19 @@ def _fit_table(rows: DataFrame, group, y, xs, names) -> DataFrame:
 
 def fit_o3_curves(spark: SparkSession, folder: str) -> DataFrame:
     """Each co-located sensor's ozone line: monitor ppm against sensor ppm."""
-    f = _fit_table(o3_training(pairs(spark, folder)), ["sn"], "ref_o3", ["x_o3"], ["b_o3_ppm"])
+    f = _fit_table(o3_training(training_pairs(spark, folder)), ["sn"], "ref_o3", ["x_o3"], ["b_o3_ppm"])
     return f.select("sn", F.lit("O3").alias("pollutant"), "b_intercept", "b_o3_ppm", "n_hours", "r2")
 
 
 def fit_pm25_curves(spark: SparkSession, folder: str) -> DataFrame:
     """Each co-located sensor's size-bin PM2.5 curve by least squares."""
-    f = _fit_table(pm_training(pairs(spark, folder)), ["sn"], "ref_pm25", list(PM_INPUTS), list(PM_COEFS))
+    f = _fit_table(pm_training(training_pairs(spark, folder)), ["sn"], "ref_pm25", list(PM_INPUTS), list(PM_COEFS))
     return f.select("sn", F.lit("PM2.5").alias("pollutant"), "b_intercept", *PM_COEFS, "n_hours", "r2")
 
 
 def fit_pooled_pm25_curve(spark: SparkSession, folder: str) -> DataFrame:
     """One PM2.5 size-bin curve over all co-located sensors together."""
-    rows = pm_training(pairs(spark, folder)).withColumn("sensor_id", F.lit(DEFAULT.pool_id))
+    rows = pm_training(training_pairs(spark, folder)).withColumn("sensor_id", F.lit(DEFAULT.pool_id))
     f = _fit_table(rows, ["sensor_id"], "ref_pm25", list(PM_INPUTS), list(PM_COEFS))
     return f.select("sensor_id", F.lit("PM2.5").alias("pollutant"), "b_intercept", *PM_COEFS, "n_hours", "r2")
 
@@ -155,7 +162,7 @@ def holdout_scores(rows: DataFrame, group, y, xs) -> DataFrame:
 
 def holdout_r2(spark: SparkSession, folder: str) -> DataFrame:
     """Each sensor's curves scored on a chronological 70/30 hold-out."""
-    p = pairs(spark, folder)
+    p = training_pairs(spark, folder)
     pm = holdout_scores(pm_training(p), ["sn"], "ref_pm25", list(PM_INPUTS)).withColumn("pollutant", F.lit("PM2.5"))
     o3 = holdout_scores(o3_training(p), ["sn"], "ref_o3", ["x_o3"]).withColumn("pollutant", F.lit("O3"))
     return pm.unionByName(o3).select("sn", "pollutant", "n_train", "n_test", "r2_test")
@@ -163,7 +170,7 @@ def holdout_r2(spark: SparkSession, folder: str) -> DataFrame:
 
 def compare_predictor_sets(spark: SparkSession, folder: str) -> DataFrame:
     """PM2.5 predictor sets on the same hold-out, per sensor and averaged over sensors ('ALL')."""
-    rows = pm_training(pairs(spark, folder))
+    rows = pm_training(training_pairs(spark, folder))
     per = None
     for name, xs in PREDICTOR_SETS.items():
         s = holdout_scores(rows, ["sn"], "ref_pm25", list(xs)).select(

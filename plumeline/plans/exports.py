@@ -21,7 +21,7 @@ from plumeline.operators.hourly import hourly_qc as build_hourly
 from plumeline.operators.wind import complete_wind
 from plumeline.plans.fleet import DEFAULT, refreshed_minutes, refreshed_wind, tables
 from plumeline.schemas import FEED_COLUMNS, HOURLY_EXTRACT_COLUMNS, WIND_EXTRACT_COLUMNS
-from plumeline.session import run_folder
+from plumeline.session import checkpoint_root, run_folder
 from plumeline.sources.sinks import write_csv, write_json_object, write_parquet
 
 MANIFEST_SCHEMA = T.StructType([
@@ -73,9 +73,10 @@ def write_dashboard(readings: DataFrame, calibrated: DataFrame, out: str, cfg: R
 
 def write_feed(readings: DataFrame, out: str, cfg: RunConfig) -> int:
     """app_feed.parquet (ZSTD, sorted, timestamps typed) and app_feed.csv.gz; returns rows."""
-    f = feed(readings, cfg)
-    n = write_parquet(f, os.path.join(out, "app_feed.parquet"), ["sn", "timestamp"])
-    write_csv(f, os.path.join(out, "app_feed.csv.gz"), ["sn", "timestamp"], single_file=False, gzip=True)
+    path = os.path.join(out, "app_feed.parquet")
+    n = write_parquet(feed(readings, cfg), path, ["sn", "timestamp"])
+    written = readings.sparkSession.read.parquet(path)
+    write_csv(written, os.path.join(out, "app_feed.csv.gz"), ["sn", "timestamp"], single_file=False, gzip=True)
     return n
 
 
@@ -106,6 +107,12 @@ def publish(spark: SparkSession, readings: DataFrame, calibrated: DataFrame, win
     return Published(counts, out)
 
 
+def materialised(spark: SparkSession, df: DataFrame) -> DataFrame:
+    """Compute ``df`` once into the shared checkpoint folder, for jobs that write several extracts of it."""
+    checkpoint_root(spark)
+    return df.checkpoint(eager=True)
+
+
 def _calibrated(t, readings: DataFrame, cfg: RunConfig) -> DataFrame:
     return calibrate_hourly(build_hourly(readings, cfg), load_curves(t.curve_rows), cfg)
 
@@ -119,7 +126,7 @@ def hourly_30d_extract(spark: SparkSession, folder: str) -> DataFrame:
 def export_dashboard(spark: SparkSession, folder: str) -> DataFrame:
     """Write latest, status and hourly_30d; one row per artifact with the rows written."""
     t = tables(spark, folder)
-    readings = refreshed_minutes(t, DEFAULT)
+    readings = materialised(spark, refreshed_minutes(t, DEFAULT))
     out = run_folder(spark, "dashboard")
     counts = write_dashboard(readings, _calibrated(t, readings, DEFAULT), out, DEFAULT)
     return spark.createDataFrame([(k, int(v)) for k, v in counts.items()], "artifact string, n_rows long")
@@ -144,7 +151,7 @@ def export_wind(spark: SparkSession, folder: str) -> DataFrame:
 def write_manifest(spark: SparkSession, folder: str) -> DataFrame:
     """Publish every artifact and the manifest last; returns the manifest read back."""
     t = tables(spark, folder)
-    readings = refreshed_minutes(t, DEFAULT)
+    readings = materialised(spark, refreshed_minutes(t, DEFAULT))
     out = run_folder(spark, "publish")
     publish(spark, readings, _calibrated(t, readings, DEFAULT), refreshed_wind(t, DEFAULT), out, DEFAULT)
     return spark.read.schema(MANIFEST_SCHEMA).json(os.path.join(out, "manifest.json"))

@@ -26,7 +26,7 @@ from plumeline.operators.hourly import hourly_qc as build_hourly
 from plumeline.operators.merge import upsert_readings, upsert_wind
 from plumeline.plans.fleet import DEFAULT, guarded_readings, guarded_wind, in_window, tables
 from plumeline.schemas import LABELLED_HOURLY_COLUMNS, MINUTE_COLUMNS, MINUTE_SCHEMA, WIND_SCHEMA
-from plumeline.session import run_folder
+from plumeline.session import checkpoint_root, run_folder
 from plumeline.sources import landing as LD
 from plumeline.sources.store import days_of, read_store, replace_days, write_days
 from plumeline.sources.tables import FleetTables
@@ -110,11 +110,17 @@ def run_ingest(spark: SparkSession, t: FleetTables, store_path: str, cfg: RunCon
                on_failed: str = "raise") -> IngestResult:
     """The scheduled ingest into the day-partitioned store at ``store_path``.
 
-    Rates the run first. A failed run raises :class:`IngestFailed` (or, with
-    ``on_failed="skip"``, leaves the store unchanged); a degraded run warns.
-    Only the touched days of the store are read and rewritten.
+    The window's guarded batch is materialised once (a reliable checkpoint in
+    the shared folder), then counted, rated and merged from there. A failed
+    run raises :class:`IngestFailed` (or, with ``on_failed="skip"``, leaves
+    the store unchanged); a degraded run warns. Only the touched days of the
+    store are read and rewritten.
     """
-    health = health_of(t, cfg).first()
+    checkpoint_root(spark)
+    batch = in_window(guarded_readings(t, cfg, dedupe=False), cfg).checkpoint(eager=True)
+    submitted = batch.select("pull_id", "pos").distinct()
+    health = FE.ingest_health(submitted, FE.fetch_outcomes(t.attempts), FE.sensor_day_grid(t.roster, cfg),
+                              "processed", cfg).first()
     if health["health"] == "failed":
         if on_failed == "raise":
             raise IngestFailed(f"ingest failed: {health['failures']} failed fetches, no rows")
@@ -122,7 +128,6 @@ def run_ingest(spark: SparkSession, t: FleetTables, store_path: str, cfg: RunCon
     if health["health"] == "degraded":
         warnings.warn(f"ingest degraded: {health['failures']} of {health['grid_pairs']} sensor-days failed",
                       stacklevel=2)
-    batch = in_window(guarded_readings(t, cfg, dedupe=False), cfg)
     touched = days_of(batch)
     old = read_store(spark, store_path, MINUTE_SCHEMA, touched)
     replace_days(spark, upsert_readings(old, batch, cfg.as_of), store_path)
@@ -130,11 +135,14 @@ def run_ingest(spark: SparkSession, t: FleetTables, store_path: str, cfg: RunCon
 
 
 def run_ingest_wind(spark: SparkSession, t: FleetTables, store_path: str, cfg: RunConfig = DEFAULT) -> Row:
-    """Wind ingest into the day-partitioned wind store; failures only warn."""
-    health = health_of(t, cfg, "raw").first()
+    """Wind ingest into the day-partitioned wind store; failures are reported and never stop the run."""
+    checkpoint_root(spark)
+    batch = in_window(guarded_wind(t, cfg, dedupe=False), cfg).checkpoint(eager=True)
+    submitted = batch.select("pull_id", "pos").distinct()
+    health = FE.ingest_health(submitted, FE.fetch_outcomes(t.attempts), FE.sensor_day_grid(t.roster, cfg),
+                              "raw", cfg).first()
     if health["failures"]:
         warnings.warn(f"wind ingest: {health['failures']} failed fetches", stacklevel=2)
-    batch = in_window(guarded_wind(t, cfg, dedupe=False), cfg)
     touched = days_of(batch)
     old = read_store(spark, store_path, WIND_SCHEMA, touched)
     replace_days(spark, upsert_wind(old, batch, cfg.as_of), store_path)

@@ -95,7 +95,6 @@ class _MinuteIncrement:
 
     def __call__(self, batch: DataFrame, epoch_id: int) -> None:
         spark, paths, cfg = self.spark, self.paths, self.cfg
-        batch = staged(spark, batch, PULL_SCHEMA)
         if paths.quarantine:
             rejected_records(batch).write.mode("overwrite").parquet(
                 os.path.join(paths.quarantine, f"batch={epoch_id}"))
@@ -122,7 +121,6 @@ class _WindIncrement:
 
     def __call__(self, batch: DataFrame, epoch_id: int) -> None:
         spark, paths, cfg = self.spark, self.paths, self.cfg
-        batch = staged(spark, batch, PULL_SCHEMA)
         rows = guard_wind(parse_wind(batch, dedupe=False), cfg.ws_max, cfg.wd_max)
         touched = days_of(rows)
         if not touched:
