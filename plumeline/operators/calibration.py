@@ -68,20 +68,32 @@ def _prefixed(lines: DataFrame, prefix: str, cols) -> DataFrame:
                         *[F.col(c).alias(f"{prefix}{c}") for c in cols])
 
 
+def pooled_line(curves: DataFrame, cfg: RunConfig = RunConfig()) -> dict | None:
+    """The pooled PM2.5 line (lowest line of the pool id) as a dict, or None when the sheet has none.
+
+    One row of coefficients is a bounded summary, so it is read once and the
+    calibration applies it as literals instead of joining every hour to it.
+    """
+    row = (curve_lines(curves, PM25).where(F.col("sensor_id") == cfg.pool_id)
+           .select("line_no", *PM_COEFFICIENTS).first())
+    return row.asDict() if row is not None else None
+
+
 def attach_curves(df: DataFrame, curves: DataFrame, cfg: RunConfig = RunConfig()) -> DataFrame:
-    """Add each sensor's own PM2.5, pooled PM2.5 and own ozone lines as prefixed columns.
+    """Add each sensor's own PM2.5 and ozone lines (``own_`` and ``o3_`` columns) and the pooled line (``pool_``).
 
-    ``own_``, ``pool_`` and ``o3_`` columns come from broadcast joins of the
-    size-checked sheet; the pooled line joins on a constant key.
+    Own lines come from broadcast joins of the size-checked sheet; the pooled
+    line's coefficients are literals (NULL when the sheet has no pooled line).
     """
     pm = sized_broadcast(_prefixed(curve_lines(curves, PM25), "own_", PM_COEFFICIENTS))
-    pool = sized_broadcast(_prefixed(curve_lines(curves, PM25).where(F.col("sensor_id") == cfg.pool_id),
-                                     "pool_", PM_COEFFICIENTS))
     o3 = sized_broadcast(_prefixed(curve_lines(curves, O3), "o3_", ("b_intercept", "b_o3_ppm")))
+    pool = pooled_line(curves, cfg) or {}
+    pool_cols = {f"pool_{c}": F.lit(pool.get(c)).cast("double") for c in PM_COEFFICIENTS}
+    pool_cols["pool_line_no"] = F.lit(pool.get("line_no")).cast("long")
     return (
         df.join(pm, F.col("sn") == F.col("own_sensor_id"), "left")
-        .join(pool, F.lit(cfg.pool_id) == F.col("pool_sensor_id"), "left")
         .join(o3, F.col("sn") == F.col("o3_sensor_id"), "left")
+        .withColumns(pool_cols)
     )
 
 
