@@ -89,13 +89,10 @@ def parse_readings(pulls: DataFrame, keep_request: bool = False, dedupe: bool =
     return decode_readings(pulls, dedupe).where(F.col("timestamp").isNotNull()).select(*cols)
 
 
-def rejected_records(pulls: DataFrame) -> DataFrame:
-    """The distinct landed records that parsing drops, with the reason.
-
-    ``absent`` when the record has no timestamp or it is JSON null, else ``invalid``.
-    """
-    d = decode_readings(pulls).where(F.col("timestamp").isNull())
-    return d.select(
+def rejects_of(decoded: DataFrame) -> DataFrame:
+    """Rejected rows of an already decoded landing: ``absent`` when the record has no
+    timestamp or it is JSON null, else ``invalid``."""
+    return decoded.where(F.col("timestamp").isNull()).select(
         "pull_id", "pos", "requested_sn",
         F.when(F.col("raw_timestamp").isNull(), F.lit("absent")).otherwise(F.lit("invalid")).alias("reason"),
         F.col("raw_timestamp"),
@@ -103,6 +100,11 @@ def rejected_records(pulls: DataFrame) -> DataFrame:
     )
 
 
+def rejected_records(pulls: DataFrame) -> DataFrame:
+    """The distinct landed records that parsing drops, with the reason."""
+    return rejects_of(decode_readings(pulls))
+
+
 def parse_wind(pulls: DataFrame, keep_request: bool = False, dedupe: bool = True) -> DataFrame:
     """Typed wind rows from the literal dotted keys ``met.ws`` and ``met.wd``.
 

@@ -36,7 +36,8 @@ from plumeline.operators.merge import GV, MV, as_state, landed_state, merge_stat
 from plumeline.schemas import (
     COORDINATES, MEASUREMENTS, MINUTE_COLUMNS, MINUTE_SCHEMA, PULL_SCHEMA, STATUS_COLUMNS, WIND_COLUMNS, WIND_SCHEMA,
 )
-from plumeline.sources.landing import parse_readings, parse_wind, rejected_records
+from plumeline.sources.landing import decode_readings, parse_wind, rejects_of
+from plumeline.session import checkpoint_root
 from plumeline.sources.store import days_of, read_store, replace_days, staged, write_days
 
 VERSION = T.DecimalType(38, 0)
@@ -95,10 +96,11 @@ class _MinuteIncrement:
 
     def __call__(self, batch: DataFrame, epoch_id: int) -> None:
         spark, paths, cfg = self.spark, self.paths, self.cfg
+        checkpoint_root(spark)
+        decoded = decode_readings(batch, dedupe=False).checkpoint(eager=True)
         if paths.quarantine:
-            rejected_records(batch).write.mode("overwrite").parquet(
-                os.path.join(paths.quarantine, f"batch={epoch_id}"))
-        rows = guard_pm(parse_readings(batch, dedupe=False), cfg.pm_max)
+            rejects_of(decoded).write.mode("overwrite").parquet(os.path.join(paths.quarantine, f"batch={epoch_id}"))
+        rows = guard_pm(decoded.where(F.col("timestamp").isNotNull()), cfg.pm_max)
         touched = days_of(rows)
         if not touched:
             return
