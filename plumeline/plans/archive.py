@@ -20,7 +20,7 @@ from plumeline.operators.merge import restore
 from plumeline.plans.fleet import DEFAULT, tables
 from plumeline.schemas import COORDINATES, MEASUREMENTS, MINUTE_COLUMNS, MINUTE_SCHEMA, WIND_COLUMNS
 from plumeline.session import checkpoint_root, run_folder
-from plumeline.sources.store import read_store, write_days
+from plumeline.sources.store import path_exists, read_store, write_days
 from plumeline.sources.tables import FleetTables
 
 
@@ -31,6 +31,24 @@ def readable_archive(t: FleetTables) -> DataFrame:
     return a.join(ok, utc_day("timestamp") == F.col("_d"), "left_semi")
 
 
+def archive_listing(spark: SparkSession, root: str) -> DataFrame:
+    """One row per day file of the archive folder: ``day``, ``readable`` and ``n_archive``.
+
+    Days come from a path-only listing (file contents are not read); rows from
+    a scan that skips corrupt files, so a day whose file cannot be read is
+    listed with ``readable`` false rather than missing.
+    """
+    empty = spark.createDataFrame([], "day date, readable boolean, n_archive long")
+    if not path_exists(spark, root):
+        return empty
+    listed = (spark.read.format("binaryFile").option("pathGlobFilter", "*.parquet").load(root)
+              .select(F.col("day").cast("date").alias("day")).distinct())
+    counts = (spark.read.option("ignoreCorruptFiles", "true").schema(MINUTE_SCHEMA).parquet(root)
+              .groupBy(utc_day("timestamp").alias("day")).agg(F.count(F.lit(1)).alias("_n")))
+    return listed.join(counts, "day", "left").select(
+        "day", F.col("_n").isNotNull().alias("readable"), F.col("_n").alias("n_archive"))
+
+
 def day_inventory(spark: SparkSession, folder: str) -> DataFrame:
     """Rows and last reading per UTC day of the stored minutes."""
     return A.day_inventory(tables(spark, folder).minutes)

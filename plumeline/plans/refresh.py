@@ -18,13 +18,13 @@ from plumeline.operators import archive as A
 from plumeline.operators.calibration import calibrate_hourly, calibration_coverage, load_curves
 from plumeline.operators.hourly import hourly_qc
 from plumeline.operators.merge import restore
-from plumeline.plans.archive import readable_archive, run_archive
+from plumeline.plans.archive import archive_listing, readable_archive, run_archive
 from plumeline.plans.exports import publish
 from plumeline.plans.fleet import DEFAULT, tables
 from plumeline.plans.ingest import run_ingest, run_ingest_wind, seed_store
 from plumeline.schemas import CALIBRATED_HOURLY_COLUMNS, MINUTE_SCHEMA, WIND_SCHEMA
 from plumeline.session import run_folder
-from plumeline.sources.store import read_store, write_days
+from plumeline.sources.store import read_store, rebuild_table, write_days
 from plumeline.sources.tables import FleetTables
 
 SUMMARY = "health string, rows long, failures long, n_hours long, n_pm25_cal long, n_o3_cal long, " \
@@ -47,16 +47,27 @@ class RunPaths:
         return cls(*(os.path.join(root, n) for n in names))
 
 
-def refresh(spark: SparkSession, t: FleetTables, paths: RunPaths, archived: DataFrame, cfg: RunConfig = DEFAULT) -> dict:
+def restore_if_empty(spark: SparkSession, paths: RunPaths, cfg: RunConfig = DEFAULT) -> int:
+    """Rebuild a missing or empty store from the archive before any ingest; returns rows inserted."""
+    store = read_store(spark, paths.store, MINUTE_SCHEMA)
+    if store.limit(1).count() > 0:
+        return 0
+    archive = read_store(spark, paths.archive, MINUTE_SCHEMA)
+    write_days(restore(store, archive, cfg.as_of), paths.store)
+    return read_store(spark, paths.store, MINUTE_SCHEMA).count()
+
+
+def refresh(spark: SparkSession, t: FleetTables, paths: RunPaths, archived: DataFrame | None = None,
+            cfg: RunConfig = DEFAULT) -> dict:
     """Run every stage against the stores in ``paths``; returns the run summary.
 
-    ``archived`` lists the archive's day files (day, readable, n_archive). A
-    failed ingest stops the run after the gate with no further output.
+    ``archived`` lists the archive's day files (day, readable, n_archive);
+    by default the archive folder is listed. A failed ingest stops the run
+    after the gate with no further output.
     """
-    store = read_store(spark, paths.store, MINUTE_SCHEMA)
-    if store.limit(1).count() == 0:
-        restored = restore(store, read_store(spark, paths.archive, MINUTE_SCHEMA), cfg.as_of)
-        write_days(restored, paths.store)
+    restored = restore_if_empty(spark, paths, cfg)
+    if restored:
+        warnings.warn(f"store was empty; restored {restored} rows from the archive", stacklevel=2)
     result = run_ingest(spark, t, paths.store, cfg, on_failed="skip")
     health = result.health
     summary = {"health": health["health"], "rows": health["rows"], "failures": health["failures"]}
@@ -67,9 +78,11 @@ def refresh(spark: SparkSession, t: FleetTables, paths: RunPaths, archived: Data
     run_ingest_wind(spark, t, paths.wind, cfg)
     readings = read_store(spark, paths.store, MINUTE_SCHEMA)
     calibrated = calibrate_hourly(hourly_qc(readings, cfg), load_curves(t.curve_rows), cfg)
-    write_days(calibrated, paths.hourly, time_col="hour_utc", sort=("sn", "hour_utc"))
+    rebuild_table(calibrated, paths.hourly, time_col="hour_utc", sort=("sn", "hour_utc"))
     hourly = read_store(spark, paths.hourly, calibrated.schema).select(*CALIBRATED_HOURLY_COLUMNS)
     cov = calibration_coverage(hourly).first()
+    if archived is None:
+        archived = archive_listing(spark, paths.archive)
     plan = run_archive(spark, readings, paths.archive, archived, cfg)
     acts = A.action_counts(plan).first()
     pub = publish(spark, readings, hourly, read_store(spark, paths.wind, WIND_SCHEMA), paths.out, cfg)

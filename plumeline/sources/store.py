@@ -24,7 +24,7 @@ from plumeline.session import checkpoint_root
 DAY = "day"
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
+def path_exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
     fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
@@ -38,7 +38,7 @@ def with_day(df: DataFrame, time_col: str = "timestamp") -> DataFrame:
 def read_store(spark: SparkSession, path: str, schema: T.StructType, days: Iterable[dt.date] | None = None) -> DataFrame:
     """Rows of a store, optionally only of ``days``; a missing store has no rows."""
     full = T.StructType(list(schema.fields) + [T.StructField(DAY, T.DateType())])
-    if not _exists(spark, path):
+    if not path_exists(spark, path):
         return spark.createDataFrame([], full).drop(DAY)
     df = spark.read.schema(full).parquet(path)
     if days is not None:
@@ -66,6 +66,13 @@ def write_days(df: DataFrame, path: str, time_col: str = "timestamp", sort: Sequ
      .option("compression", "zstd").partitionBy(DAY).parquet(path))
 
 
+def rebuild_table(df: DataFrame, path: str, time_col: str, sort: Sequence[str]) -> None:
+    """Replace a whole day-partitioned table (all partitions), for tables rebuilt every run."""
+    d = with_day(df, time_col).sortWithinPartitions(DAY, *sort)
+    (d.write.mode("overwrite").option("partitionOverwriteMode", "static")
+     .option("compression", "zstd").partitionBy(DAY).parquet(path))
+
+
 def staged(spark: SparkSession, df: DataFrame, schema: T.StructType | None = None) -> DataFrame:
     """Materialise ``df`` in the shared checkpoint folder and read it back (cuts lineage)."""
     path = os.path.join(checkpoint_root(spark), "plumeline-stage", uuid.uuid4().hex)
