@@ -91,3 +91,26 @@ def test_holdout_is_chronological(spark, sf001):
         r2 = 1 - (res ** 2).sum() / ((test.ref_pm25 - test.ref_pm25.mean()) ** 2).sum()
         assert got.loc[sn].n_train == k and got.loc[sn].n_test == len(test)
         assert got.loc[sn].r2_test == pytest.approx(r2, rel=1e-6, abs=1e-9)
+
+
+def test_predictor_sets_match_brute_force(spark, sf001):
+    pairs = CP.colocation_pairs(spark, sf001).toPandas()
+    pm = pairs.dropna(subset=["ref_pm25", "pm25", "pm1", "pm10", "rh", "temp"]).sort_values(["sn", "hour_utc"])
+    got = CP.compare_predictor_sets(spark, sf001).toPandas().set_index(["sn", "predictor_set"])
+    per_set = {}
+    for name, xs in CP.PREDICTOR_SETS.items():
+        for sn, part in pm.groupby("sn"):
+            k = int(np.floor(0.7 * len(part)))
+            train, test = part.iloc[:k], part.iloc[k:]
+            X = np.column_stack([np.ones(len(train))] + [train[x] for x in xs])
+            if len(test) < 2 or np.linalg.matrix_rank(X) < X.shape[1]:
+                assert (sn, name) not in got.index
+                continue
+            beta, *_ = np.linalg.lstsq(X, train.ref_pm25.to_numpy(), rcond=None)
+            Xt = np.column_stack([np.ones(len(test))] + [test[x] for x in xs])
+            res = test.ref_pm25 - Xt @ beta
+            r2 = 1 - (res ** 2).sum() / ((test.ref_pm25 - test.ref_pm25.mean()) ** 2).sum()
+            assert got.loc[(sn, name)].r2_test == pytest.approx(r2, rel=1e-6, abs=1e-9)
+            per_set.setdefault(name, []).append(r2)
+    for name, values in per_set.items():
+        assert got.loc[("ALL", name)].r2_test == pytest.approx(float(np.mean(values)), rel=1e-6)
