@@ -5,6 +5,7 @@ from plumeline.functions.columns import (
     differs,
     in_range,
     json_number,
+    padded_serial,
     record_timestamp,
     sector16,
     speed_class,
@@ -15,6 +16,6 @@ from plumeline.functions.columns import (
 )
 
 __all__ = [
-    "as_of_lit", "differs", "in_range", "json_number", "record_timestamp", "sector16",
+    "as_of_lit", "differs", "in_range", "json_number", "padded_serial", "record_timestamp", "sector16",
     "speed_class", "ts_text", "utc_day", "utc_hour", "version_order",
 ]

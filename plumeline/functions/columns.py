@@ -94,3 +94,8 @@ def speed_class(ws: str | Column) -> Column:
         F.when(ws < 0.5, 0).when(ws < 2, 1).when(ws < 4, 2).when(ws < 6, 3).when(ws < 8, 4)
         .when(ws >= 8, 5).cast("int")
     )
+
+
+def padded_serial(prefix: str, number: str | Column, width: int = 6) -> Column:
+    """A fleet serial such as ``AQS-000417``: prefix, dash, and the number zero-padded to ``width``."""
+    return F.format_string(f"{prefix}-%0{width}d", col_(number).cast("int"))

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+from plumeline.functions import padded_serial
 from plumeline.schemas import PULL_SCHEMA
 from plumeline.sources.landing import parse_readings, parse_wind, rejected_records
 
@@ -56,3 +57,8 @@ def test_wind_reads_literal_dotted_keys(spark):
     ])
     got = {r["pos"]: (r["ws"], r["wd"]) for r in parse_wind(df).collect()}
     assert got == {0: (3.5, 350.0), 1: (None, None), 2: (None, None)}
+
+
+def test_padded_serials(spark):
+    df = spark.createDataFrame([(417,), (100001,)], "n int")
+    assert [r[0] for r in df.select(padded_serial("AQS", "n")).collect()] == ["AQS-000417", "AQS-100001"]
