@@ -7,18 +7,39 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from plumeline.config import UTC
-from plumeline.functions import ts_text
+from pyspark.sql import functions as F
+
+from plumeline.functions import as_of_lit, ts_text
 from plumeline.operators import status as S
-from plumeline.plans.fleet import DEFAULT, refreshed_minutes, tables
+from plumeline.plans.fleet import DEFAULT, guarded_readings, refreshed_minutes, tables
 
 # Hour ends replayed by the status timeline: the whole span of the landing.
 TIMELINE_START = dt.datetime(2025, 5, 1, 1, tzinfo=UTC)
 TIMELINE_END = dt.datetime(2025, 6, 1, 0, tzinfo=UTC)
 
 
+def status_of_refreshed(t, cfg=DEFAULT) -> DataFrame:
+    """Current status over the refreshed store, merging only the rows its windows can reach.
+
+    ``last_seen`` is a maximum over every stored and landed timestamp (merging
+    never changes timestamps), so history is scanned but not merged; only rows
+    at or after the earliest window start go through the merge. The filter is
+    on the merge's grouping key, so it reaches both the store scan and the
+    landed rows before the shuffle.
+    """
+    as_of = as_of_lit(cfg.as_of)
+    since = as_of - F.expr(f"INTERVAL {max(cfg.day_h, cfg.recent_h, cfg.stale_h)} HOURS")
+    recent = refreshed_minutes(t, cfg).where(F.col("timestamp") >= since)
+    landed = guarded_readings(t, cfg, dedupe=False).select("sn", "timestamp")
+    seen = t.minutes.select("sn", "timestamp").unionByName(landed).groupBy("sn").agg(
+        F.max("timestamp").alias("last_seen"))
+    parts = seen.join(S.status_inputs(recent, cfg).drop("last_seen"), "sn", "left")
+    return S.finish_status(parts, cfg).orderBy("sn")
+
+
 def sensor_status(spark: SparkSession, folder: str) -> DataFrame:
     """Each reporting sensor's health at the run time."""
-    return S.sensor_status(refreshed_minutes(tables(spark, folder), DEFAULT), DEFAULT)
+    return status_of_refreshed(tables(spark, folder), DEFAULT)
 
 
 def latest_per_sensor(spark: SparkSession, folder: str) -> DataFrame:

@@ -6,6 +6,7 @@ manifest last, because readers use the manifest to detect stale data.
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 from dataclasses import dataclass
 
@@ -117,10 +118,21 @@ def _calibrated(t, readings: DataFrame, cfg: RunConfig) -> DataFrame:
     return calibrate_hourly(build_hourly(readings, cfg), load_curves(t.curve_rows), cfg)
 
 
+def from_day_of(readings: DataFrame, as_of, days: int) -> DataFrame:
+    """Rows from the start of the UTC day holding ``as_of - days``: whole days, so day-context labels stay exact."""
+    cut = (as_of - dt.timedelta(days=days)).astimezone(dt.timezone.utc)
+    start = dt.datetime.combine(cut.date(), dt.time(0), tzinfo=dt.timezone.utc)
+    return readings.where(F.col("timestamp") >= F.lit(start).cast("timestamp"))
+
+
 def hourly_30d_extract(spark: SparkSession, folder: str) -> DataFrame:
-    """The dashboard's hourly view: last 30 days of labelled, calibrated hours."""
+    """The dashboard's hourly view: last 30 days of labelled, calibrated hours.
+
+    Only whole UTC days reaching the window are merged and rolled up.
+    """
     t = tables(spark, folder)
-    return hourly_extract(_calibrated(t, refreshed_minutes(t, DEFAULT), DEFAULT), DEFAULT).orderBy("sn", "hour_utc")
+    readings = from_day_of(refreshed_minutes(t, DEFAULT), DEFAULT.as_of, DEFAULT.hourly_days)
+    return hourly_extract(_calibrated(t, readings, DEFAULT), DEFAULT).orderBy("sn", "hour_utc")
 
 
 def export_dashboard(spark: SparkSession, folder: str) -> DataFrame:

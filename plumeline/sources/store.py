@@ -35,8 +35,12 @@ def with_day(df: DataFrame, time_col: str = "timestamp") -> DataFrame:
     return df.withColumn(DAY, utc_day(time_col))
 
 
-def read_store(spark: SparkSession, path: str, schema: T.StructType, days: Iterable[dt.date] | None = None) -> DataFrame:
-    """Rows of a store, optionally only of ``days``; a missing store has no rows."""
+def read_store(spark: SparkSession, path: str, schema: T.StructType, days: Iterable[dt.date] | None = None,
+               since: dt.date | None = None) -> DataFrame:
+    """Rows of a store, optionally only of ``days`` or of days from ``since``; a missing store has no rows.
+
+    Both restrict the ``day`` partition column, so unneeded days are never listed or read.
+    """
     full = T.StructType(list(schema.fields) + [T.StructField(DAY, T.DateType())])
     if not path_exists(spark, path):
         return spark.createDataFrame([], full).drop(DAY)
@@ -46,6 +50,8 @@ def read_store(spark: SparkSession, path: str, schema: T.StructType, days: Itera
         if not days:
             return df.where(F.lit(False)).drop(DAY)
         df = df.where(F.col(DAY).isin(days))
+    if since is not None:
+        df = df.where(F.col(DAY) >= F.lit(since))
     return df.drop(DAY)
 
 

@@ -28,7 +28,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from plumeline.config import RunConfig
-from plumeline.functions import utc_day
 from plumeline.operators import status as S
 from plumeline.operators.guards import guard_pm, guard_wind
 from plumeline.operators.hourly import hourly_qc
@@ -140,8 +139,8 @@ def status_of_recent(spark: SparkSession, store_path: str, sensors: DataFrame, c
     previous status, since timestamps are never removed from the store.
     """
     first_day = (cfg.as_of - dt.timedelta(hours=max(cfg.day_h, cfg.recent_h, cfg.stale_h))).date()
-    state = read_store(spark, store_path, state_schema(MINUTE_SCHEMA))
-    recent = state.where(utc_day("timestamp") >= F.lit(first_day)).join(sensors, "sn", "left_semi")
+    state = read_store(spark, store_path, state_schema(MINUTE_SCHEMA), since=first_day)
+    recent = state.join(sensors, "sn", "left_semi")
     return S.status_inputs(recent, cfg)
 
 
