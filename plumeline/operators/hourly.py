@@ -155,3 +155,17 @@ def pm_availability_by_temp(readings: DataFrame) -> DataFrame:
         .withColumn("availability", F.col("n_pm25") / F.col("n_rows"))
         .orderBy("temp_bin")
     )
+
+
+COVERAGE_CHANNELS = ("pm25", "pm10", "pm1", "o3", "co", "no2", "no", "rh", "temp")
+
+
+def channel_coverage(readings: DataFrame) -> DataFrame:
+    """Per sensor: minutes, and the share of minutes with a value for each channel.
+
+    The gas board and the optical counter fail independently, so their
+    coverage is compared channel by channel.
+    """
+    n = F.count(F.lit(1))
+    return readings.groupBy("sn").agg(
+        n.alias("n_rows"), *[(F.count(c) / n).alias(f"{c}_share") for c in COVERAGE_CHANNELS])

@@ -188,3 +188,8 @@ def monthly_drift(spark: SparkSession, folder: str) -> DataFrame:
     p = M.colocation_pairs(hourly, t.roster, t.monitor)
     cal = C.calibrate(hourly, C.load_curves(t.curve_rows), DEFAULT)
     return M.monthly_drift(p, cal)
+
+
+def raw_o3_drift(spark: SparkSession, folder: str) -> DataFrame:
+    """Raw sensor ozone against the monitor per co-located sensor and month."""
+    return M.raw_o3_drift(pairs(spark, folder))

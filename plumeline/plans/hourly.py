@@ -63,3 +63,8 @@ def outage_episodes(spark: SparkSession, folder: str) -> DataFrame:
 def pm_availability_by_temp(spark: SparkSession, folder: str) -> DataFrame:
     """Share of minutes with PM2.5 per degree of enclosure temperature."""
     return H.pm_availability_by_temp(tables(spark, folder).minutes)
+
+
+def channel_coverage(spark: SparkSession, folder: str) -> DataFrame:
+    """Share of each sensor's stored minutes with a value, channel by channel."""
+    return H.channel_coverage(tables(spark, folder).minutes)

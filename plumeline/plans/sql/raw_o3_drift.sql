@@ -1,0 +1,17 @@
+-- uses: hourly_cte
+, mon AS (
+  SELECT site, hour_utc AT TIME ZONE 'UTC' AS hour_utc,
+         arg_max_null(o3, reported_at) AS ref_o3, arg_max_null(qualifier, reported_at) AS qualifier
+  FROM monitor_hours GROUP BY 1, 2
+),
+p AS (
+  SELECT h.sn, date_trunc('month', h.hour_utc)::DATE AS month, h.o3 / 1000e0 AS x, m.ref_o3 AS y
+  FROM hourly h
+  JOIN sensor_roster r ON r.sn = h.sn AND r.role = 'colocation'
+  JOIN mon m ON m.site = r.site AND m.hour_utc = h.hour_utc AND m.qualifier IN ('V', 'P')
+  WHERE h.o3 IS NOT NULL AND m.ref_o3 IS NOT NULL
+)
+SELECT sn, month, count(*)::BIGINT AS n,
+       CASE WHEN var_pop(x) > 0 AND var_pop(y) > 0 THEN corr(x, y) END AS corr,
+       avg(x - y) AS bias, sqrt(avg((x - y) * (x - y))) AS rmse
+FROM p GROUP BY 1, 2 HAVING count(*) >= 2
