@@ -106,13 +106,13 @@ def hourly_gap_fill(hourly: DataFrame, sensors: DataFrame, start: dt.datetime, e
     )
 
 
-def sensor_day_coverage(readings: DataFrame, hourly: DataFrame) -> DataFrame:
-    """Completeness per sensor-day: rows, PM values, hours reporting, complete and ok hours.
+def sensor_day_coverage(hourly: DataFrame) -> DataFrame:
+    """Completeness per sensor-day of a labelled hourly table: rows, PM values, hours reporting,
+    complete and ok hours.
 
-    Both counts come from the hourly table (n_obs and n_pm25 sum to the day's
-    rows and PM values), so the minute table is scanned once.
+    Rows and PM values come from the hourly counts (n_obs and n_pm25 sum to the
+    day's rows and PM values), so the minute table is scanned once.
     """
-    del readings
     return (
         hourly.groupBy("sn", utc_day("hour_utc").alias("day"))
         .agg(

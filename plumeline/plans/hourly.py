@@ -5,7 +5,6 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from plumeline.config import UTC
 from plumeline.operators import hourly as H
@@ -52,7 +51,7 @@ def hourly_gap_fill(spark: SparkSession, folder: str) -> DataFrame:
 def sensor_day_coverage(spark: SparkSession, folder: str) -> DataFrame:
     """Completeness per sensor-day."""
     t = tables(spark, folder)
-    return H.sensor_day_coverage(t.minutes, H.hourly_qc(t.minutes, DEFAULT))
+    return H.sensor_day_coverage(H.hourly_qc(t.minutes, DEFAULT))
 
 
 def outage_episodes(spark: SparkSession, folder: str) -> DataFrame:
