@@ -39,6 +39,7 @@ class RunConfig:
     wind_days: int = 30                # wind extract
     complete_day_hour: int = 23        # a day is complete once it reaches 23:00
     rewrite_today: bool = False
+    archive_files_per_day: int = 1     # one sorted file per day; raise it when days outgrow one task
     excluded: tuple[str, ...] = ("AQS-100001",)
     force_pool: tuple[str, ...] = ("AQS-100002",)
     pool_id: str = "NETWORK_POOL"

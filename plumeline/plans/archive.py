@@ -65,7 +65,7 @@ def run_archive(spark: SparkSession, store: DataFrame, archive_root: str, archiv
     chosen = [r["day"] for r in plan.where(F.col("action").isin("write", "replace")).select("day").collect()]
     if chosen:
         rows = store.select(*columns).where(utc_day("timestamp").isin(chosen))
-        write_days(rows, archive_root, files_per_day=1)
+        write_days(rows, archive_root, files_per_day=cfg.archive_files_per_day)
     return plan
 
 

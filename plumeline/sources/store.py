@@ -88,9 +88,14 @@ def staged(spark: SparkSession, df: DataFrame, schema: T.StructType | None = Non
 
 
 def replace_days(spark: SparkSession, df: DataFrame, path: str, time_col: str = "timestamp",
-                 files_per_day: int | None = None) -> None:
-    """Stage ``df``, then overwrite exactly its day partitions of the store at ``path``."""
-    write_days(staged(spark, df, df.schema), path, time_col, sort=("sn", time_col), files_per_day=files_per_day)
+                 files_per_day: int | None = None) -> DataFrame:
+    """Stage ``df``, then overwrite exactly its day partitions of the store at ``path``.
+
+    Returns the staged rows, which equal the rewritten partitions.
+    """
+    rows = staged(spark, df, df.schema)
+    write_days(rows, path, time_col, sort=("sn", time_col), files_per_day=files_per_day)
+    return rows
 
 
 def days_of(df: DataFrame, time_col: str = "timestamp") -> list[dt.date]:

@@ -106,9 +106,8 @@ class _MinuteIncrement:
         landed = landed_state(rows, cfg.as_of, MINUTE_COLUMNS)
         old = read_state(spark, paths.store, MINUTE_SCHEMA, touched)
         merged = merge_states(old.unionByName(landed), MEASUREMENTS, COORDINATES, MINUTE_COLUMNS, keep_versions=True)
-        replace_days(spark, merged, paths.store)
+        day_rows = replace_days(spark, merged, paths.store).select(*MINUTE_COLUMNS)
         if paths.hourly:
-            day_rows = read_state(spark, paths.store, MINUTE_SCHEMA, touched).select(*MINUTE_COLUMNS)
             replace_days(spark, hourly_qc(day_rows, cfg), paths.hourly, time_col="hour_utc")
         if paths.status:
             publish_status(spark, paths, rows.select("sn", "timestamp"), cfg)

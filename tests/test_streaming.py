@@ -23,6 +23,11 @@ def _rows(df, cols):
     return sorted(tuple(r) for r in df.select(*cols).collect())
 
 
+def _approx(rows):
+    """Rows with floats rounded to 9 significant digits: means may differ in the last bit with summation order."""
+    return [tuple(float(f"{v:.9g}") if isinstance(v, float) else v for v in r) for r in rows]
+
+
 def _land(pulls, landing, chunks):
     """Append each chunk as its own file, in the given order (later files arrive later)."""
     for lo, hi in chunks:
@@ -44,7 +49,7 @@ def test_increments_and_arrival_order_do_not_matter(spark, sf0001):
         got = stream_readings(spark, t.minutes, paths, CFG, max_files=per_trigger)
         assert _rows(got, MINUTE_COLUMNS) == expected
         hourly = read_store(spark, paths.hourly, hourly_qc(t.minutes).schema)
-        assert _rows(hourly, LABELLED_HOURLY_COLUMNS) == _rows(hourly_qc(got), LABELLED_HOURLY_COLUMNS)
+        assert _approx(_rows(hourly, LABELLED_HOURLY_COLUMNS)) == _approx(_rows(hourly_qc(got), LABELLED_HOURLY_COLUMNS))
         assert spark.read.parquet(paths.quarantine).count() > 0
 
 
