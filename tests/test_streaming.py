@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+import json
 import os
 import tempfile
 
@@ -11,7 +13,7 @@ from pyspark.sql import functions as F
 from plumeline.config import RunConfig
 from plumeline.operators.hourly import hourly_qc
 from plumeline.plans.fleet import refreshed_minutes, refreshed_wind
-from plumeline.schemas import LABELLED_HOURLY_COLUMNS, MINUTE_COLUMNS
+from plumeline.schemas import LABELLED_HOURLY_COLUMNS, MINUTE_COLUMNS, MINUTE_SCHEMA, PULL_SCHEMA
 from plumeline.sources.store import read_store
 from plumeline.sources.tables import FleetTables
 from plumeline.streaming.refresh import StreamPaths, _MinuteIncrement, stream_readings, stream_wind
@@ -78,3 +80,27 @@ def test_wind_stream_equals_full_merge(spark, sf0001):
     got = stream_wind(spark, t.wind, paths, CFG)
     cols = ["sn", "timestamp", "ws", "wd", "ingested_at"]
     assert _rows(got, cols) == _rows(refreshed_wind(t, CFG), cols)
+
+
+def test_late_pm_relabels_an_opc_down_day(spark):
+    base = dt.datetime(2025, 5, 20, 10, tzinfo=dt.timezone.utc)
+    stored = []
+    for i in range(120):
+        r = {c: None for c in MINUTE_COLUMNS}
+        r.update(sn="S01", timestamp=base + dt.timedelta(minutes=i), temp=30.0 if i < 60 else 50.0,
+                 ingested_at=base)
+        stored.append(tuple(r[c] for c in MINUTE_COLUMNS))
+    store = spark.createDataFrame(stored, MINUTE_SCHEMA)
+    before = {r.hour_utc.hour: r.pm_status for r in hourly_qc(store).collect()}
+    assert set(before.values()) == {"opc_down"}
+    # A made-up late record for the test: one PM value at 18:00 the same UTC day.
+    late = json.dumps({"sn": "S01", "timestamp": "2025-05-20T18:00:00Z", "pm25": 4.0, "met": {"temp": 20}})
+    pulls = spark.createDataFrame([(1, 0, "S01", dt.date(2025, 5, 20), base + dt.timedelta(days=4), late)], PULL_SCHEMA)
+    root = tempfile.mkdtemp(prefix="plumeline-late-")
+    paths = StreamPaths.under(root, os.path.join(root, "landing"))
+    pulls.write.parquet(paths.landing)
+    got = stream_readings(spark, store, paths, CFG)
+    hourly = read_store(spark, paths.hourly, hourly_qc(store).schema)
+    after = {r.hour_utc.hour: r.pm_status for r in hourly.collect()}
+    assert after == {10: "no_pm", 11: "thermal_cutoff", 18: "ok"}
+    assert _rows(hourly, LABELLED_HOURLY_COLUMNS) == _rows(hourly_qc(got), LABELLED_HOURLY_COLUMNS)
