@@ -193,3 +193,11 @@ def monthly_drift(spark: SparkSession, folder: str) -> DataFrame:
 def raw_o3_drift(spark: SparkSession, folder: str) -> DataFrame:
     """Raw sensor ozone against the monitor per co-located sensor and month."""
     return M.raw_o3_drift(pairs(spark, folder))
+
+
+def calibrated_error_by_temp(spark: SparkSession, folder: str) -> DataFrame:
+    """Calibrated PM2.5 error against the monitor by 5-degree enclosure-temperature bin."""
+    t = tables(spark, folder)
+    hourly = build_hourly(t.minutes, DEFAULT)
+    p = M.colocation_pairs(hourly, t.roster, t.monitor)
+    return M.error_by_temp(p, C.calibrate(hourly, C.load_curves(t.curve_rows), DEFAULT))

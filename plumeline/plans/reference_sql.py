@@ -20,6 +20,7 @@ NAMES = (
     "pm_guard_report", "fleet_roster_check", "fetch_window_backlog", "restore_store", "archive_days",
     "archive_wind_days", "compare_store_archive", "status_timeline", "wind_ingest_report", "stream_status",
     "load_curves", "relabel_touched_days", "write_manifest", "export_dashboard", "raw_o3_drift", "channel_coverage",
+    "calibrated_error_by_temp",
     "stream_refresh", "store_span", "sensor_status", "latest_per_sensor",
 )
 

@@ -1,0 +1,17 @@
+-- uses: calibrated_cte
+, mon AS (
+  SELECT site, hour_utc AT TIME ZONE 'UTC' AS hour_utc,
+         arg_max_null(pm25, reported_at) AS ref_pm25, arg_max_null(qualifier, reported_at) AS qualifier
+  FROM monitor_hours GROUP BY 1, 2
+),
+p AS (
+  SELECT floor(c."temp" / 5e0) * 5e0 AS temp_bin, c.pm25_cal, m.ref_pm25
+  FROM calibrated c
+  JOIN sensor_roster r ON r.sn = c.sn AND r.role = 'colocation'
+  JOIN mon m ON m.site = r.site AND m.hour_utc = c.hour_utc AND m.qualifier IN ('V', 'P')
+  WHERE c.pm25_cal IS NOT NULL AND m.ref_pm25 IS NOT NULL AND c."temp" IS NOT NULL
+)
+SELECT temp_bin, count(*)::BIGINT AS n, avg(pm25_cal - ref_pm25) AS bias,
+       sqrt(avg((pm25_cal - ref_pm25) * (pm25_cal - ref_pm25))) AS rmse,
+       CASE WHEN count(*) >= 2 AND var_pop(pm25_cal) > 0 AND var_pop(ref_pm25) > 0 THEN corr(pm25_cal, ref_pm25) END AS corr
+FROM p GROUP BY 1 ORDER BY 1
