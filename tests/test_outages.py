@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-
 from plumeline.operators.hourly import hourly_gap_fill, hourly_qc, outage_episodes
 from plumeline.schemas import MINUTE_COLUMNS, MINUTE_SCHEMA
 from tests.conftest import ts
