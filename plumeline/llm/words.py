@@ -49,7 +49,6 @@ class Words:
     end: np.ndarray  # byte after each word
     first: np.ndarray
     _sums: np.ndarray | None = None
-    _offset: int = 0
 
     @property
     def counts(self) -> np.ndarray:
@@ -82,6 +81,17 @@ def blocks(texts: pa.Array, block_bytes: int = BLOCK_BYTES) -> Iterator[tuple[in
         row = stop
 
 
+def hash_sums(data: np.ndarray, lower: bool = False) -> np.ndarray:
+    """Running sums from which ``Words`` hashes any span of the bytes."""
+    codes = _BYTE_CODES
+    if lower:
+        codes = codes.copy()
+        codes[65:91] = codes[97:123]
+    sums = np.zeros(len(data) + 1, dtype=_U)
+    np.cumsum(codes[data] * _power_tables(len(data) + 1)[0][: len(data)], out=sums[1:])
+    return sums
+
+
 def split_words(data: np.ndarray, offsets: np.ndarray, lower: bool = False) -> Words:
     """Find the words of one block. ``lower`` reads A to Z as a to z, in hashes only."""
     n = len(data)
@@ -92,14 +102,7 @@ def split_words(data: np.ndarray, offsets: np.ndarray, lower: bool = False) -> W
     opens = solid[1:] & (~solid[:-1] | edge)
     closes = solid[:-1] & (~solid[1:] | edge)
     start, end = np.flatnonzero(opens), np.flatnonzero(closes)
-    codes = _BYTE_CODES
-    if lower:
-        codes = codes.copy()
-        codes[65:91] = codes[97:123]
-    up, _ = _power_tables(n + 1)
-    sums = np.zeros(n + 1, dtype=_U)
-    np.cumsum(codes[data] * up[:n], out=sums[1:])
-    return Words(data, start, end, np.searchsorted(start, offsets), sums)
+    return Words(data, start, end, np.searchsorted(start, offsets), hash_sums(data, lower))
 
 
 def text_words(texts: pa.Array, lower: bool = False, block_bytes: int = BLOCK_BYTES) -> Iterator[tuple[int, int, Words]]:
