@@ -172,12 +172,12 @@ def pack_documents(
                         crc.append(zlib.crc32(piece.tobytes()))
                         total.append(len(doc))
                         if with_ids:
-                            own.append(piece)
+                            own.append(piece.view(np.int32))
                 out = {"id": batch["id"].take(pa.array(of, pa.int64()))}
                 out |= {k: pa.array(v, pa.int64()) for k, v in (("start", start), ("length", length), ("ids_crc32", crc), ("doc_tokens", total))}
                 if with_ids:
-                    out["ids"] = pa.array(own, pa.list_(pa.int64()))
+                    out["ids"] = pa.array(own, pa.list_(pa.int32()))
                 yield pa.record_batch(out)
 
-    schema = f"id {dict(rows.dtypes)['id']}, start long, length long, ids_crc32 long, doc_tokens long" + ", ids array<long>" * with_ids
+    schema = f"id {dict(rows.dtypes)['id']}, start long, length long, ids_crc32 long, doc_tokens long" + ", ids array<int>" * with_ids
     return pack(written(rows.mapInArrow(cut, schema), "pieces"), "length", ["id", "start", "ids_crc32"], window)
