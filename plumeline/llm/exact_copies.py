@@ -13,8 +13,11 @@ from plumeline.llm.shared import written
 from plumeline.session import run_folder
 
 WHITE_SPACE = " \t\n\v\f\r"
-_STORE = "spark.sql.streaming.stateStore.providerClass"
-_ON_DISK = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+_STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    # Without this each of many small stores reserves megabytes of disk for its logs.
+    "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
+}
 
 
 def _squeezed(text: Column) -> Column:
@@ -42,15 +45,17 @@ def distinct_texts(
     stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(f"{path[:-1]}[{path[-1]}]")
     best = F.min(F.struct((-F.col("n_chars")).alias("order"), F.isnull("id").alias("unnamed"), "id", "file", "row"))
     state = _rows(stream, id_col, text_col).groupBy("digest").agg(best.alias("keep"), F.count("*").alias("n"))
-    folder, before = state_folder or run_folder(spark, "copies-state"), spark.conf.get(_STORE)
-    spark.conf.set(_STORE, _ON_DISK)
+    folder, before = state_folder or run_folder(spark, "copies-state"), {k: spark.conf.get(k, None) for k in _STATE_SETTINGS}
+    for k, v in _STATE_SETTINGS.items():
+        spark.conf.set(k, v)
     try:
         query = state.writeStream.format("noop").outputMode("update").trigger(availableNow=True).option("checkpointLocation", folder)
         query.start().awaitTermination()
         held = spark.read.format("statestore").load(folder)
         return written(held.select("key.digest", F.col("value.min").alias("keep"), F.col("value.count").alias("n")), "distinct-texts")
     finally:
-        spark.conf.set(_STORE, before)
+        for k, v in before.items():
+            spark.conf.unset(k) if v is None else spark.conf.set(k, v)
 
 
 def exact_copies(spark: SparkSession, path: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
