@@ -26,7 +26,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
 from plumeline.llm.components import components
-from plumeline.llm.shared import chosen, written
+from plumeline.llm.shared import chosen, small_or_shuffled, written
 from plumeline.llm.words import as_long, list_array, mix, run_hashes, text_words
 
 _U = np.uint64
@@ -177,19 +177,22 @@ def _locally_connected(m: int, partners: Callable[[int], np.ndarray]) -> np.ndar
     return root
 
 
-def _slices(members: DataFrame, most_shingles: int, most_sets: int) -> DataFrame:
+def _slices(rows: DataFrame, members: DataFrame, most_shingles: int, most_sets: int) -> DataFrame:
     """Give each member of a cluster its comparisons: (cluster, i, j) for every pair of the cluster's slices.
 
-    A cluster within the limits is one slice, compared with itself.
+    A cluster within the limits is one slice, compared with itself. Comparisons are long for their few bytes, so
+    they are dealt to a fixed number of tasks.
     """
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     size = members.groupBy("cluster").agg(
         F.greatest(F.ceil(F.sum("n") / most_shingles), F.ceil(F.count("*") / most_sets)).cast("int").alias("slices")
     )
     mine = F.pmod(F.xxhash64("node"), F.col("slices")).cast("int")
     return (
-        members.join(size, "cluster").withColumn("mine", mine)
+        rows.join(size, "cluster").withColumn("mine", mine)
         .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("slices") - 1)))
         .withColumns({"i": F.least("mine", "other"), "j": F.greatest("mine", "other")}).drop("other", "slices")
+        .repartition(tasks, "cluster", "i", "j")
     )
 
 
@@ -274,19 +277,24 @@ def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     sets = written(rows.mapInArrow(_signatures(words, percent), schema), "shingle-sets")
     classes = sets.where("n > 0").groupBy("node").agg(F.min("id").alias("id"), F.max("n").alias("n"), F.count("*").alias("copies"))
 
-    posted = sets.where("n > 0").join(classes.select("node", "id"), ["node", "id"], "left_semi").select("node", F.explode("keys").alias("key"))
-    lists = posted.groupBy("key").agg(F.min("node").alias("first"), F.max("node").alias("last")).where("first != last")
-    met = posted.join(lists.select("key", "first"), "key").select(F.col("node").alias("a"), F.col("first").alias("b")).distinct()
+    # Nearly all keys are posted once; counting them alone keeps the rest of the work small.
+    posted = sets.where("n > 0").select("node", F.explode("keys").alias("key"))
+    repeated = posted.groupBy("key").agg(F.count("*").alias("n")).where("n > 1").select("key")
+    lists = written(posted.join(small_or_shuffled(written(repeated, "repeated-keys")), "key").distinct(), "lists")
+    met = lists.join(lists.groupBy("key").agg(F.min("node").alias("first")), "key").where("node != first").select(
+        F.col("node").alias("a"), F.col("first").alias("b")
+    )
     clusters = written(components(met), "clusters")
 
     members = clusters.withColumnRenamed("root", "cluster").join(classes, "node")
-    thin = _slices(members.join(sets.select("node", "id", "bits"), ["node", "id"]).select("cluster", "node", "n", "bits"), 2**62, SLICE_SETS)
+    thin = members.join(sets.select("node", "id", "bits"), ["node", "id"]).select("cluster", "node", "n", "bits")
+    thin = _slices(thin, members, 2**62, SLICE_SETS)
     near = thin.groupBy("cluster", "i", "j").applyInArrow(_refine(percent), "a long, b long")
     clusters = written(components(near.where("a != b")), "clusters")
 
     members = clusters.withColumnRenamed("root", "cluster").join(classes, "node")
-    texts = rows.join(members.select("id", "node", "cluster", "n", "copies"), "id")
-    full = _slices(texts, SLICE_SHINGLES, SLICE_SETS)
+    members = written(members.select("id", "node", "cluster", "n", "copies"), "members")
+    full = _slices(rows.join(small_or_shuffled(members), "id"), members, SLICE_SHINGLES, SLICE_SETS)
     compared = full.groupBy("cluster", "i", "j").applyInArrow(_compare(words, percent), "a long, b long, links long")
     compared = written(compared, "compared")
     joined = components(compared.select("a", "b"))

@@ -18,6 +18,11 @@ def written(df: DataFrame, label: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def small_or_shuffled(stored: DataFrame, most_rows: int = 1_000_000) -> DataFrame:
+    """Mark a stored table of a few short columns for broadcast if it is within a size bound; else joins shuffle it."""
+    return F.broadcast(stored) if stored.count() <= most_rows else stored
+
+
 def fresh(name: str, *frames: DataFrame) -> str:
     """A column name that none of the frames has."""
     taken = {c.lower() for df in frames for c in df.columns}

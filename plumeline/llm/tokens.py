@@ -23,7 +23,7 @@ Opens = Callable[[np.ndarray, np.ndarray], np.ndarray]
 Encode = Callable[[list[str]], list[tuple[bytes, bool]]]
 
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-REMEMBERED_UNITS = 400_000
+REMEMBERED_UNITS = 250_000
 
 
 @lru_cache
