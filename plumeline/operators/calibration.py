@@ -12,7 +12,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from plumeline.config import RunConfig
-from plumeline.operators.dimensions import sized_broadcast
 from plumeline.schemas import CALIBRATED_HOURLY_COLUMNS, CURVE_REQUIRED, CURVE_SCHEMA, PM_COEFFICIENTS
 
 PM25, O3 = "PM2.5", "O3"
@@ -85,8 +84,8 @@ def attach_curves(df: DataFrame, curves: DataFrame, cfg: RunConfig = RunConfig()
     Own lines come from broadcast joins of the size-checked sheet; the pooled
     line's coefficients are literals (NULL when the sheet has no pooled line).
     """
-    pm = sized_broadcast(_prefixed(curve_lines(curves, PM25), "own_", PM_COEFFICIENTS))
-    o3 = sized_broadcast(_prefixed(curve_lines(curves, O3), "o3_", ("b_intercept", "b_o3_ppm")))
+    pm = _prefixed(curve_lines(curves, PM25), "own_", PM_COEFFICIENTS)
+    o3 = _prefixed(curve_lines(curves, O3), "o3_", ("b_intercept", "b_o3_ppm"))
     pool = pooled_line(curves, cfg) or {}
     pool_cols = {f"pool_{c}": F.lit(pool.get(c)).cast("double") for c in PM_COEFFICIENTS}
     pool_cols["pool_line_no"] = F.lit(pool.get("line_no")).cast("long")

@@ -18,7 +18,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-RANK_TOL = 1e-10
+#: Smallest share of the largest eigenvalue that double precision tells from zero.
+RANK_TOL = 8 * np.finfo(float).eps
 
 
 def _pairs(p: int):

@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 from plumeline.config import RunConfig
 from plumeline.functions import utc_day
 from plumeline.operators import archive as A
-from plumeline.operators.dimensions import sized_broadcast
 from plumeline.operators.merge import restore
 from plumeline.plans.fleet import DEFAULT, tables
 from plumeline.schemas import COORDINATES, MEASUREMENTS, MINUTE_COLUMNS, MINUTE_SCHEMA, WIND_COLUMNS
@@ -26,7 +25,7 @@ from plumeline.sources.tables import FleetTables
 
 def readable_archive(t: FleetTables) -> DataFrame:
     """Archived rows of days whose file is listed readable."""
-    ok = sized_broadcast(t.archive_files.where(F.col("readable")).select(F.col("archive_day").alias("_d")))
+    ok = t.archive_files.where(F.col("readable")).select(F.col("archive_day").alias("_d"))
     a = t.archived.select(*MINUTE_COLUMNS)
     return a.join(ok, utc_day("timestamp") == F.col("_d"), "left_semi")
 
@@ -42,7 +41,7 @@ def archive_listing(spark: SparkSession, root: str) -> DataFrame:
     if not path_exists(spark, root):
         return empty
     listed = (spark.read.format("binaryFile").option("pathGlobFilter", "*.parquet").load(root)
-              .select(F.col("day").cast("date").alias("day")).distinct())
+              .select(F.regexp_extract("path", "/day=([0-9-]+)/", 1).cast("date").alias("day")).distinct())
     counts = (spark.read.option("ignoreCorruptFiles", "true").schema(MINUTE_SCHEMA).parquet(root)
               .groupBy(utc_day("timestamp").alias("day")).agg(F.count(F.lit(1)).alias("_n")))
     return listed.join(counts, "day", "left").select(

@@ -19,7 +19,8 @@ PREDICTOR_SETS = {
     "met_pm10": ("pm25", "pm10", "rh", "temp"),
     "size_bins": PM_INPUTS,
 }
-TRAIN_SHARE = 0.7
+#: Tenths of a sensor's hours that train in a hold-out.
+TRAIN_TENTHS = 7
 
 
 def curves(spark: SparkSession, folder: str) -> DataFrame:
@@ -129,13 +130,15 @@ def fit_pm25_curves(spark: SparkSession, folder: str) -> DataFrame:
 
 def fit_pooled_pm25_curve(spark: SparkSession, folder: str) -> DataFrame:
     """One PM2.5 size-bin curve over all co-located sensors together."""
-    rows = pm_training(training_pairs(spark, folder)).withColumn("sensor_id", F.lit(DEFAULT.pool_id))
+    rows = pm_training(training_pairs(spark, folder))
+    # Taking the key from a column keeps its joins equi-joins; a constant key would make them cross products.
+    rows = rows.withColumn("sensor_id", F.concat(F.lit(DEFAULT.pool_id), F.substring("sn", 1, 0)))
     f = _fit_table(rows, ["sensor_id"], "ref_pm25", list(PM_INPUTS), list(PM_COEFS))
     return f.select("sensor_id", F.lit("PM2.5").alias("pollutant"), "b_intercept", *PM_COEFS, "n_hours", "r2")
 
 
-def chronological_split(rows: DataFrame, group, share: float = TRAIN_SHARE) -> DataFrame:
-    """Mark the first ``floor(share * n)`` rows of each group by hour as training rows.
+def chronological_split(rows: DataFrame, group, tenths: int = TRAIN_TENTHS) -> DataFrame:
+    """Mark the first ``floor(tenths / 10 * n)`` rows of each group by hour as training rows.
 
     The window holds one group's co-location hours, bounded by the span's hour
     count whatever the sensor's reporting rate.
@@ -143,7 +146,7 @@ def chronological_split(rows: DataFrame, group, share: float = TRAIN_SHARE) -> D
     w = Window.partitionBy(*group).orderBy("hour_utc")
     n = F.count(F.lit(1)).over(Window.partitionBy(*group))
     return rows.withColumn("_i", F.row_number().over(w)).withColumn(
-        "_train", F.col("_i") <= F.floor(F.lit(share) * n))
+        "_train", F.col("_i") * 10 <= n * tenths)
 
 
 def holdout_scores(rows: DataFrame, group, y, xs) -> DataFrame:

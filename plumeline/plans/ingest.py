@@ -19,7 +19,6 @@ from plumeline.config import RunConfig
 from plumeline.functions import utc_day
 from plumeline.operators import fetch as FE
 from plumeline.operators import landing_audit as LA
-from plumeline.operators.dimensions import sized_broadcast
 from plumeline.operators.guards import guard_pm as guard_pm_op
 from plumeline.operators.guards import guard_wind as guard_wind_op
 from plumeline.operators.hourly import hourly_qc as build_hourly
@@ -192,7 +191,7 @@ def relabel(spark: SparkSession, store: DataFrame, hourly_path: str, pairs: Data
     rows = store.where(utc_day("timestamp").isin(days)) if days else store.where(F.lit(False))
     fresh = build_hourly(rows, cfg)
     replace_days(spark, fresh, hourly_path, time_col="hour_utc")
-    return fresh.join(sized_broadcast(pairs), [fresh.sn == pairs.sn, utc_day(fresh.hour_utc) == pairs.day],
+    return fresh.join(pairs, [fresh.sn == pairs.sn, utc_day(fresh.hour_utc) == pairs.day],
                       "left_semi")
 
 
@@ -209,7 +208,7 @@ def relabel_touched_days(spark: SparkSession, folder: str) -> DataFrame:
     merged = read_store(spark, store, MINUTE_SCHEMA)
     relabel(spark, merged, hourly, pairs, DEFAULT)
     h = read_store(spark, hourly, build_hourly(t.minutes, DEFAULT).schema)
-    return h.join(sized_broadcast(pairs), [h.sn == pairs.sn, utc_day(h.hour_utc) == pairs.day], "left_semi").select(
+    return h.join(pairs, [h.sn == pairs.sn, utc_day(h.hour_utc) == pairs.day], "left_semi").select(
         *LABELLED_HOURLY_COLUMNS)
 
 

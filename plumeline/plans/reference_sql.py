@@ -10,17 +10,16 @@ from __future__ import annotations
 from importlib import resources
 
 NAMES = (
-    "hourly_rollup", "day_pm_counts", "hourly_qc", "status_histogram", "pm_availability_by_temp",
+    "hourly_rollup", "day_pm_counts", "pm_availability_by_temp",
     "day_inventory", "monitor_current", "duplicate_curves", "sensor_day_grid", "fetch_outcomes",
-    "pull_reliability", "sensor_day_coverage", "parse_readings", "rejected_records", "guard_pm", "calibrate_pm25", "calibrate_o3", "calibrate_hourly",
-    "calibration_coverage", "calibration_by_sensor", "effective_curves", "colocation_pairs", "monthly_drift",
-    "fit_o3_curves", "ingest_readings", "repair_gap", "ingest_health", "parse_wind", "guard_wind",
+    "pull_reliability", "sensor_day_coverage", "parse_readings", "rejected_records", "guard_pm", 
+    "effective_curves", 
+    "ingest_readings", "repair_gap", "ingest_health", "parse_wind", "guard_wind",
     "stream_wind_refresh", "ingest_wind", "export_wind", "wind_hourly_circular", "wind_rose", "pollution_rose",
-    "export_feed", "hourly_gap_fill", "outage_episodes", "hourly_30d_extract", "repull_changes", "late_arrivals",
+    "export_feed", "repull_changes", "late_arrivals",
     "pm_guard_report", "fleet_roster_check", "fetch_window_backlog", "restore_store", "archive_days",
     "archive_wind_days", "compare_store_archive", "status_timeline", "wind_ingest_report", "stream_status",
-    "load_curves", "relabel_touched_days", "write_manifest", "export_dashboard", "raw_o3_drift", "channel_coverage",
-    "calibrated_error_by_temp",
+    "load_curves", "write_manifest", "export_dashboard", "channel_coverage",
     "stream_refresh", "store_span", "sensor_status", "latest_per_sensor",
 )
 

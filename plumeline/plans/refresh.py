@@ -52,7 +52,7 @@ def restore_if_empty(spark: SparkSession, paths: RunPaths, cfg: RunConfig = DEFA
     store = read_store(spark, paths.store, MINUTE_SCHEMA)
     if store.limit(1).count() > 0:
         return 0
-    archive = read_store(spark, paths.archive, MINUTE_SCHEMA)
+    archive = read_store(spark, paths.archive, MINUTE_SCHEMA, skip_unreadable=True)
     write_days(restore(store, archive, cfg.as_of), paths.store)
     return read_store(spark, paths.store, MINUTE_SCHEMA).count()
 

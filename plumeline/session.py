@@ -8,7 +8,6 @@ All hour and day boundaries are UTC. Jobs pin the session zone to UTC so that
 from __future__ import annotations
 
 import os
-import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -43,8 +42,8 @@ def pin_utc(spark: SparkSession) -> None:
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names in ``spark.checkpoint.dir``.
 
-    Only when no checkpoint folder is configured (a local test session) is a
-    private folder made and registered, so that ``checkpoint()`` works there too.
+    When no checkpoint folder is configured, a folder in the session's warehouse is
+    registered, which all machines of a cluster see.
     """
     sc = spark.sparkContext
     root = sc.getConf().get("spark.checkpoint.dir", None)
@@ -55,7 +54,7 @@ def checkpoint_root(spark: SparkSession) -> str:
     current = sc.getCheckpointDir()
     if current:
         return os.path.dirname(current.rstrip("/"))
-    root = tempfile.mkdtemp(prefix="plumeline-ckpt-")
+    root = f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/plumeline-work"
     sc.setCheckpointDir(root)
     return root
 

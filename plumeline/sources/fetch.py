@@ -36,15 +36,16 @@ def _attempt_rows(fetch: FetchFn, endpoint: str, attempts: int, wait_s: float, c
     def run(batches):
         ctx = TaskContext.get()
         part = ctx.partitionId() if ctx is not None else 0
-        seq = 0
+        if part >= 1 << 16:
+            raise ValueError("a fetch can have 65,536 tasks at most")
+        pull_id = 0
         for pdf in batches:
             out = []
             for sn, day in zip(pdf["sn"], pdf["day"]):
                 for k in range(1, attempts + 1):
                     at = clock()
-                    seq += 1
-                    # Increases with the request time; the task and its counter keep ids unique.
-                    pull_id = int(at * 1000) * 1_000_000 + (part % 1000) * 1000 + seq % 1000
+                    # Milliseconds, then the task (16 bits), then the request within the millisecond (6 bits).
+                    pull_id = max(pull_id + 1, int(at * 1000) << 22 | part << 6)
                     when = dt.datetime.fromtimestamp(at, dt.timezone.utc)
                     try:
                         payload = fetch(sn, day, endpoint)

@@ -36,15 +36,17 @@ def with_day(df: DataFrame, time_col: str = "timestamp") -> DataFrame:
 
 
 def read_store(spark: SparkSession, path: str, schema: T.StructType, days: Iterable[dt.date] | None = None,
-               since: dt.date | None = None) -> DataFrame:
+               since: dt.date | None = None, skip_unreadable: bool = False) -> DataFrame:
     """Rows of a store, optionally only of ``days`` or of days from ``since``; a missing store has no rows.
 
+    ``skip_unreadable`` leaves out files that cannot be read instead of failing.
+
     Both restrict the ``day`` partition column, so unneeded days are never listed or read.
     """
     full = T.StructType(list(schema.fields) + [T.StructField(DAY, T.DateType())])
     if not path_exists(spark, path):
         return spark.createDataFrame([], full).drop(DAY)
-    df = spark.read.schema(full).parquet(path)
+    df = spark.read.option("ignoreCorruptFiles", skip_unreadable).schema(full).parquet(path)
     if days is not None:
         days = sorted(set(days))
         if not days:

@@ -18,7 +18,7 @@ READ_ONLY_JOBS = (
     "guard_wind", "sensor_day_grid", "fetch_outcomes", "ingest_health", "wind_ingest_report", "pull_reliability",
     "fetch_window_backlog", "repull_changes", "late_arrivals", "pm_guard_report", "day_inventory",
     "compare_store_archive", "wind_hourly_circular", "wind_rose", "pollution_rose", "hourly_30d_extract",
-    "raw_o3_drift", "channel_coverage", "calibrated_error_by_temp",
+    "fit_pooled_pm25_curve", "raw_o3_drift", "channel_coverage", "calibrated_error_by_temp",
 )
 
 
