@@ -46,7 +46,7 @@ def repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) -> Data
 
 def packing(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Pieces of sequences of 1024 tokens, with their ids."""
-    return pack_documents(docs, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"), with_ids=True)
+    return pack_documents(docs, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), with_ids=True)
 
 
 STAGES = [

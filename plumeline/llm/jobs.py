@@ -98,5 +98,5 @@ def document_copies(spark: SparkSession, folder: str) -> DataFrame:
 
 def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
     """All documents as pieces of sequences of 1024 tokens."""
-    packed = pack_documents(_table(spark, folder, "documents"), _tokenizer_file("byte_bpe_50k.tiktoken"))
+    packed = pack_documents(_table(spark, folder, "documents"), _tokenizer_file("byte_bpe_50k.json"))
     return packed.withColumnRenamed("id", "doc_id")

@@ -146,7 +146,7 @@ def pack(pieces: DataFrame, length_col: str, order_cols: list[str], window: int
 
 
 def pack_documents(
-    docs: DataFrame, ranks_file: str, id_col: str = "doc_id", text_col: str = "text", window: int = 1024, with_ids: bool = False
+    docs: DataFrame, vocabulary_file: str, id_col: str = "doc_id", text_col: str = "text", window: int = 1024, with_ids: bool = False
 ) -> DataFrame:
     """Tokenise whole documents, end each with id 0, and pack them into sequences of at most ``window`` tokens.
 
@@ -155,8 +155,8 @@ def pack_documents(
     stand in a sequence without gaps. Null and empty texts are the one id 0; repeated rows are packed each.
     """
     rows = chosen(docs, id=id_col, text=text_col)
-    docs.sparkSession.sparkContext.addFile(ranks_file)
-    name = os.path.basename(ranks_file)
+    docs.sparkSession.sparkContext.addFile(vocabulary_file)
+    name = os.path.basename(vocabulary_file)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

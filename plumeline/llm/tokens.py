@@ -6,14 +6,12 @@ encode alone. Each distinct unit of a block is encoded once and remembered, whic
 
 from __future__ import annotations
 
-import base64
-from array import array
 from collections.abc import Callable, Iterator
 from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-import tiktoken
+from tokenizers import Tokenizer
 
 from plumeline.llm.words import Words, blocks, hash_sums
 
@@ -22,15 +20,15 @@ Encoded = tuple[int, np.ndarray, np.ndarray, np.ndarray]
 Opens = Callable[[np.ndarray, np.ndarray], np.ndarray]
 Encode = Callable[[list[str]], list[tuple[bytes, bool]]]
 
-SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 REMEMBERED_UNITS = 250_000
 
 
 @lru_cache
-def _encoder(ranks_file: str) -> tuple[tiktoken.Encoding, dict]:
-    with open(ranks_file, "rb") as lines:
-        ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-    return tiktoken.Encoding("bytes", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={}), {}
+def _loaded(vocabulary_file: str) -> tuple[Tokenizer, dict]:
+    """The tokenizer and what it has encoded so far."""
+    tokenizer = Tokenizer.from_file(vocabulary_file)
+    tokenizer.encode_special_tokens = True  # their names in a text are ordinary text
+    return tokenizer, {}
 
 
 def _units(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
@@ -75,7 +73,11 @@ def ids_by_unit(texts: pa.Array, opens: Opens, encode: Encode, known: dict, spac
         yield row, ids, np.r_[0, ends][units.first], np.diff(lossy[units.first]) == 0
 
 
-def token_ids(texts: pa.Array, ranks_file: str) -> Iterator[Encoded]:
-    """Ids of a string column under a file of byte-level BPE ranks."""
-    encoder, known = _encoder(ranks_file)
-    return ids_by_unit(texts, _units, lambda new: [(array("I", encoder.encode_ordinary(u)).tobytes(), True) for u in new], known)
+def token_ids(texts: pa.Array, vocabulary_file: str) -> Iterator[Encoded]:
+    """Ids of a string column under a byte-level BPE vocabulary of the tokenizers library."""
+    tokenizer, known = _loaded(vocabulary_file)
+
+    def encode(new: list[str]) -> list[tuple[bytes, bool]]:
+        return [(np.array(e.ids, dtype="<u4").tobytes(), True) for e in tokenizer.encode_batch_fast(new, add_special_tokens=False)]
+
+    return ids_by_unit(texts, _units, encode, known)

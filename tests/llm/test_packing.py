@@ -1,4 +1,4 @@
-"""Tokens against the tokenizers library, and packed sequences against the ids they must hold."""
+"""Ids by units of text against ids of whole texts, and packed sequences against the ids they must hold."""
 
 from __future__ import annotations
 
@@ -14,27 +14,28 @@ from plumeline.llm.packing import pack_documents, plan_packing
 from plumeline.llm.tokens import token_ids
 
 FOLDER = os.environ["TOKENIZER_DIR"]
-RANKS = os.path.join(FOLDER, "byte_bpe_50k.tiktoken")
+VOCABULARY = os.path.join(FOLDER, "byte_bpe_50k.json")
 TEXTS = [  # made up: white space of many kinds next to letters, digits and signs
     None, "", " ", "  a", "it's  two\n\n lines ", "café   x  y", "　 a　 b   c", "naïve déjà vu 12 345!",
-    "你好 世界", "tab\t here \r\n", "\u0085 next \u0085", "word " * 3000, "x" * 5000, "a  b   c    d", "\U0001f600 ok \U0001f600",
+    "你好 世界", "tab\t here \r\n", "\u0085 next \u0085", "word " * 3000, "x" * 5000, "a  b   c    d", "\U0001f600 ok \U0001f600", "a <|endoftext|> b",
 ]
 
 
 def expected_ids():
-    tokenizer = Tokenizer.from_file(os.path.join(FOLDER, "byte_bpe_50k.json"))
+    tokenizer = Tokenizer.from_file(VOCABULARY)
+    tokenizer.encode_special_tokens = True
     return [tokenizer.encode(t or "", add_special_tokens=False).ids for t in TEXTS]
 
 
-def test_ids_match_the_tokenizers_library():
-    got = [ids[a:b].tolist() for _, ids, first, _ in token_ids(pa.array(TEXTS), RANKS) for a, b in zip(first[:-1], first[1:])]
+def test_ids_equal_those_of_whole_texts():
+    got = [ids[a:b].tolist() for _, ids, first, _ in token_ids(pa.array(TEXTS), VOCABULARY) for a, b in zip(first[:-1], first[1:])]
     assert got == expected_ids()
 
 
 def test_every_id_is_packed_once(spark):
     rows = [(i, t) for i, t in enumerate(TEXTS)] + [(3, TEXTS[3])]
     df = spark.createDataFrame(rows, "doc_id long, text string")
-    got = pack_documents(df, RANKS, with_ids=True).collect()
+    got = pack_documents(df, VOCABULARY, with_ids=True).collect()
     ids, docs, sequences = expected_ids(), defaultdict(list), defaultdict(list)
     for r in got:
         docs[r.id].append(r)
@@ -49,7 +50,7 @@ def test_every_id_is_packed_once(spark):
             assert offset == end
             end += length
         assert end <= 1024
-    assert pack_documents(df.limit(0), RANKS).count() == 0
+    assert pack_documents(df.limit(0), VOCABULARY).count() == 0
 
 
 def test_plan_uses_every_length_and_wastes_little():
