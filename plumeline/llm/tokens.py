@@ -6,6 +6,7 @@ encode alone. Each distinct unit of a block is encoded once and remembered, whic
 
 from __future__ import annotations
 
+from array import array
 from collections.abc import Callable, Iterator
 from functools import lru_cache
 
@@ -78,6 +79,6 @@ def token_ids(texts: pa.Array, vocabulary_file: str) -> Iterator[Encoded]:
     tokenizer, known = _loaded(vocabulary_file)
 
     def encode(new: list[str]) -> list[tuple[bytes, bool]]:
-        return [(np.array(e.ids, dtype="<u4").tobytes(), True) for e in tokenizer.encode_batch_fast(new, add_special_tokens=False)]
+        return [(array("I", tokenizer.encode(u, add_special_tokens=False).ids).tobytes(), True) for u in new]
 
     return ids_by_unit(texts, _units, encode, known)
