@@ -27,7 +27,7 @@ from plumeline.plans.fleet import DEFAULT, guarded_readings, guarded_wind, in_wi
 from plumeline.schemas import LABELLED_HOURLY_COLUMNS, MINUTE_COLUMNS, MINUTE_SCHEMA, WIND_SCHEMA
 from plumeline.session import checkpoint_root, run_folder
 from plumeline.sources import landing as LD
-from plumeline.sources.store import days_of, read_store, replace_days, write_days
+from plumeline.sources.store import days_of, finish_replacement, read_store, replace_days, write_days
 from plumeline.sources.tables import FleetTables
 
 # The landing's span, for the backlog of sensor-days never fetched.
@@ -128,6 +128,7 @@ def run_ingest(spark: SparkSession, t: FleetTables, store_path: str, cfg: RunCon
         warnings.warn(f"ingest degraded: {health['failures']} of {health['grid_pairs']} sensor-days failed",
                       stacklevel=2)
     touched = days_of(batch)
+    finish_replacement(spark, store_path)
     old = read_store(spark, store_path, MINUTE_SCHEMA, touched)
     replace_days(spark, upsert_readings(old, batch, cfg.as_of), store_path)
     return IngestResult(health, touched)
@@ -143,6 +144,7 @@ def run_ingest_wind(spark: SparkSession, t: FleetTables, store_path: str, cfg: R
     if health["failures"]:
         warnings.warn(f"wind ingest: {health['failures']} failed fetches", stacklevel=2)
     touched = days_of(batch)
+    finish_replacement(spark, store_path)
     old = read_store(spark, store_path, WIND_SCHEMA, touched)
     replace_days(spark, upsert_wind(old, batch, cfg.as_of), store_path)
     return health

@@ -4,12 +4,14 @@ A store folder holds ``day=YYYY-MM-DD`` partitions. Jobs read only the days
 they touch (partition pruning on the literal day list) and replace only
 those partitions with a dynamic overwrite. Merged rows are staged in the
 shared checkpoint folder first, so the overwrite never reads the files it
-replaces.
+replaces. A note beside the store names the staged rows while days are being
+replaced; after a crash, ``finish_replacement`` completes the work from it.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import json
 import os
 import uuid
 from collections.abc import Iterable, Sequence
@@ -81,22 +83,60 @@ def rebuild_table(df: DataFrame, path: str, time_col: str, sort: Sequence[str])
      .option("compression", "zstd").partitionBy(DAY).parquet(path))
 
 
-def staged(spark: SparkSession, df: DataFrame, schema: T.StructType | None = None) -> DataFrame:
-    """Materialise ``df`` in the shared checkpoint folder and read it back (cuts lineage)."""
-    path = os.path.join(checkpoint_root(spark), "plumeline-stage", uuid.uuid4().hex)
+def staged(spark: SparkSession, df: DataFrame, schema: T.StructType | None = None, path: str | None = None) -> DataFrame:
+    """Materialise ``df`` in the shared checkpoint folder, or at ``path``, and read it back (cuts lineage)."""
+    path = path or _staging_path(spark)
     df.write.mode("errorifexists").parquet(path)
     reader = spark.read.schema(schema) if schema is not None else spark.read
     return reader.parquet(path)
 
 
+def _staging_path(spark: SparkSession) -> str:
+    return os.path.join(checkpoint_root(spark), "plumeline-stage", uuid.uuid4().hex)
+
+
+def _note(spark: SparkSession, path: str):
+    """The file system and the path of the note that says which replacement of days is under way."""
+    note = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{path.rstrip('/')}.pending")
+    return note.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), note
+
+
+def _write_note(spark: SparkSession, path: str, text: str) -> None:
+    fs, note = _note(spark, path)
+    out = fs.create(note, True)
+    out.write(bytearray(text.encode()))
+    out.close()
+
+
+def finish_replacement(spark: SparkSession, path: str) -> None:
+    """Complete a ``replace_days`` that a crash interrupted; call it before reading the days to merge into.
+
+    An empty or cut-off note means that no day was being replaced.
+    """
+    fs, note = _note(spark, path)
+    if not fs.exists(note):
+        return
+    stream = fs.open(note)
+    text = spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+    stream.close()
+    if text.endswith("\n"):
+        pending = json.loads(text)
+        write_days(spark.read.parquet(pending.pop("rows")), path, **pending)
+        _write_note(spark, path, "")
+
+
 def replace_days(spark: SparkSession, df: DataFrame, path: str, time_col: str = "timestamp",
                  files_per_day: int | None = None) -> DataFrame:
     """Stage ``df``, then overwrite exactly its day partitions of the store at ``path``.
 
     Returns the staged rows, which equal the rewritten partitions.
     """
-    rows = staged(spark, df, df.schema)
-    write_days(rows, path, time_col, sort=("sn", time_col), files_per_day=files_per_day)
+    folder = _staging_path(spark)
+    rows = staged(spark, df, df.schema, folder)
+    how = {"time_col": time_col, "sort": ["sn", time_col], "files_per_day": files_per_day}
+    _write_note(spark, path, json.dumps({"rows": folder, **how}) + "\n")
+    write_days(rows, path, **how)
+    _write_note(spark, path, "")
     return rows
 
 
