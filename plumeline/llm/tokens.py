@@ -1,7 +1,8 @@
 """Token ids of whole texts under a byte-level BPE vocabulary.
 
-A space after a character that is no white space always begins a new token, so a text is cut there into units that
-encode alone. Each distinct unit of a block is encoded once and remembered, which spares most of the work.
+White space after another character always begins a new token, and so do marks after letters or digits. A text is cut
+there into units that encode alone. Each distinct unit of a block is encoded once and remembered, which spares most of
+the work.
 """
 
 from __future__ import annotations
@@ -32,11 +33,22 @@ def _loaded(vocabulary_file: str) -> tuple[Tokenizer, dict]:
     return tokenizer, {}
 
 
+def _ascii(kind: Callable[[str], bool]) -> np.ndarray:
+    """Which bytes are ASCII characters of a kind."""
+    return np.array([b < 128 and kind(chr(b)) for b in range(256)])
+
+
+WHITE, ALNUM = _ascii(lambda c: c in " \t\n\v\f\r"), _ascii(str.isalnum)
+MARKS = _ascii(lambda c: "!" <= c <= "~" and not c.isalnum())
+
+
 def _units(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-    """Where units start: at each text, and at spaces after a byte that surely ends no white space."""
+    """Where units start: each text, white space after a byte that surely ends none, marks after letters or digits,
+    and what follows a single line feed."""
     before, lead = np.r_[np.uint8(32), data[:-1]], np.r_[np.uint8(32), np.uint8(32), data[:-2]][: len(data)]
     solid = (before > 32) & (before < 127) | (before >= 128) & (lead >= 0xC3) & (lead < 0xE0)
-    opens = (data == 32) & solid
+    opens = WHITE[data] & solid | MARKS[data] & ALNUM[before]
+    opens |= np.r_[False, opens[:-1]][: len(data)] & (before == 10) & (ALNUM | MARKS)[data]
     opens[offsets[:-1][np.diff(offsets) > 0]] = True
     return np.flatnonzero(opens)
 

@@ -18,6 +18,7 @@ VOCABULARY = os.path.join(FOLDER, "byte_bpe_50k.json")
 TEXTS = [  # made up: white space of many kinds next to letters, digits and signs
     None, "", " ", "  a", "it's  two\n\n lines ", "café   x  y", "　 a　 b   c", "naïve déjà vu 12 345!",
     "你好 世界", "tab\t here \r\n", "\u0085 next \u0085", "word " * 3000, "x" * 5000, "a  b   c    d", "\U0001f600 ok \U0001f600", "a <|endoftext|> b",
+    "One.\nTwo,\n\nthree\n four\n'll don't a'b x-1 --y\n.z 9% é.\nü!", "end\n", "\nstart", "a\n\tb\r\nc",
 ]
 
 
