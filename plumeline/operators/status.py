@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from plumeline.config import RunConfig
 from plumeline.functions import as_of_lit
 from plumeline.schemas import LATEST_COLUMNS, STATUS_COLUMNS
+from plumeline.session import checkpoint_root
 
 
 def status_rule(last_seen, last_pm25, pm_24h, temp_recent, as_of, cfg: RunConfig):
@@ -88,11 +89,12 @@ def status_timeline(readings: DataFrame, start: dt.datetime, end: dt.datetime, c
 
     Minutes are rolled up once per sensor and hour end ``B`` (readings in
     ``(B - 1h, B]``, with the ones exactly at ``B`` counted apart, since the
-    trailing windows are closed at both ends). Each summary then feeds the
+    trailing windows are closed at both ends) and stored, as three steps use them. Each summary then feeds the
     ``day_h + 1`` hour ends whose windows reach it, a bounded expansion, and
     ``last_seen`` is a running maximum over the sensor's hour ends, bounded by
     the span's hour count rather than by how often the sensor reports.
     """
+    checkpoint_root(readings.sparkSession)
     hour = 3600
     ts = F.col("timestamp")
     start_l, end_l = F.lit(start).cast("timestamp"), F.lit(end).cast("timestamp")
@@ -111,6 +113,7 @@ def status_timeline(readings: DataFrame, start: dt.datetime, end: dt.datetime, c
             F.count_if(at_b & F.col("pm25").isNotNull()).alias("x_pm"),
             F.max(F.when(at_b, F.col("temp"))).alias("x_tmax"),
         )
+        .checkpoint()
     )
     k = F.col("_k")
     r6, r24 = cfg.recent_h, cfg.day_h

@@ -11,7 +11,9 @@ from pyspark.sql import functions as F
 
 from plumeline.functions import as_of_lit, ts_text
 from plumeline.operators import status as S
+from plumeline.operators.merge import MV, as_state, landed_state
 from plumeline.plans.fleet import DEFAULT, guarded_readings, refreshed_minutes, tables
+from plumeline.schemas import MINUTE_COLUMNS
 
 # Hour ends replayed by the status timeline: the whole span of the landing.
 TIMELINE_START = dt.datetime(2025, 5, 1, 1, tzinfo=UTC)
@@ -19,22 +21,17 @@ TIMELINE_END = dt.datetime(2025, 6, 1, 0, tzinfo=UTC)
 
 
 def status_of_refreshed(t, cfg=DEFAULT) -> DataFrame:
-    """Current status over the refreshed store, merging only the rows its windows can reach.
+    """Current status over the refreshed store, from one pass over stored and landed rows.
 
-    ``last_seen`` is a maximum over every stored and landed timestamp (merging
-    never changes timestamps), so history is scanned but not merged; only rows
-    at or after the earliest window start go through the merge. The filter is
-    on the merge's grouping key, so it reaches both the store scan and the
-    landed rows before the shuffle.
+    Only minutes that the trailing windows reach are merged one by one. All older
+    rows of a sensor fall into one group, of which just the newest time counts.
     """
-    as_of = as_of_lit(cfg.as_of)
-    since = as_of - F.expr(f"INTERVAL {max(cfg.day_h, cfg.recent_h, cfg.stale_h)} HOURS")
-    recent = refreshed_minutes(t, cfg).where(F.col("timestamp") >= since)
-    landed = guarded_readings(t, cfg, dedupe=False).select("sn", "timestamp")
-    seen = t.minutes.select("sn", "timestamp").unionByName(landed).groupBy("sn").agg(
-        F.max("timestamp").alias("last_seen"))
-    parts = seen.join(S.status_inputs(recent, cfg).drop("last_seen"), "sn", "left")
-    return S.finish_status(parts, cfg).orderBy("sn")
+    since = as_of_lit(cfg.as_of) - F.expr(f"INTERVAL {max(cfg.day_h, cfg.recent_h, cfg.stale_h)} HOURS")
+    landed = landed_state(guarded_readings(t, cfg, dedupe=False), cfg.as_of, MINUTE_COLUMNS)
+    rows = as_state(t.minutes, MINUTE_COLUMNS).unionByName(landed)
+    merged = rows.groupBy("sn", F.when(F.col("timestamp") >= since, F.col("timestamp")).alias("_minute")).agg(
+        F.max("timestamp").alias("timestamp"), *[F.max_by(c, MV).alias(c) for c in ("pm25", "temp")])
+    return S.sensor_status(merged, cfg)
 
 
 def sensor_status(spark: SparkSession, folder: str) -> DataFrame:

@@ -228,12 +228,12 @@ def fetch_window_backlog(spark: SparkSession, folder: str) -> DataFrame:
 
 def repull_changes(spark: SparkSession, folder: str) -> DataFrame:
     """What re-pulling changes, per sensor-day."""
-    return LA.repull_changes(guarded_readings(tables(spark, folder), DEFAULT))
+    return LA.repull_changes(guarded_readings(tables(spark, folder), DEFAULT, dedupe=False))
 
 
 def late_arrivals(spark: SparkSession, folder: str) -> DataFrame:
     """Readings first landed after the re-pull window had passed."""
-    return LA.late_arrivals(guarded_readings(tables(spark, folder), DEFAULT), DEFAULT.days)
+    return LA.late_arrivals(guarded_readings(tables(spark, folder), DEFAULT, dedupe=False), DEFAULT.days)
 
 
 def pm_guard_report(spark: SparkSession, folder: str) -> DataFrame:

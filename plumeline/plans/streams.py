@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from plumeline.plans.fleet import DEFAULT, tables
 from plumeline.session import run_folder
-from plumeline.streaming.refresh import StreamPaths, land_as_files, stream_readings, stream_wind
+from plumeline.streaming.refresh import StreamPaths, current_status, land_as_files, stream_readings, stream_wind
 
 INCREMENTS = 3
 
@@ -43,4 +43,4 @@ def stream_status(spark: SparkSession, folder: str) -> DataFrame:
     t = tables(spark, folder)
     paths = _paths(spark, t.reading_pulls, "stream-status", with_hourly=False, with_status=True)
     stream_readings(spark, t.minutes, paths, DEFAULT)
-    return spark.read.parquet(paths.status).orderBy("sn")
+    return current_status(spark, paths).orderBy("sn")

@@ -26,9 +26,8 @@ def spread(pulls: DataFrame) -> DataFrame:
     """Hash-distribute a landing scan by ``(pull_id, pos)`` when it has fewer partitions than cores.
 
     A few large files give a few scan tasks, and JSON parsing is the costly
-    step, so it is spread before parsing. The hash layout also satisfies the
-    de-duplication on ``(pull_id, pos)``, which then needs no shuffle of its
-    own. A scan that is already wide is left as it is.
+    step, so it is spread before parsing. The hash layout also serves the
+    removal of landed copies, which then needs no shuffle of its own. A scan that is already wide is left as it is.
     """
     cores = pulls.sparkSession.sparkContext.defaultParallelism
     if pulls.rdd.getNumPartitions() >= cores:
@@ -36,22 +35,21 @@ def spread(pulls: DataFrame) -> DataFrame:
     return pulls.repartition(cores, *LANDING_KEY)
 
 
-def distinct_landing(pulls: DataFrame) -> DataFrame:
-    """One row per ``(pull_id, pos)``.
+def _decoded(pulls: DataFrame, schema) -> DataFrame:
+    # Parsed inside a generator: a later filter on a parsed field cannot be
+    # pushed below it, so each record is parsed once, not once per use.
+    return spread(pulls).select("*", F.inline(F.array(F.struct(F.from_json("record", schema).alias("r")))))
 
-    Rows landed twice are exact copies, so a plain ``distinct`` is exact; it
-    plans as a hash aggregation with no buffers (``dropDuplicates`` would keep
-    ``first()`` string buffers and fall back to a sort-based aggregation).
-    """
-    return pulls.distinct()
 
+def _typed_rows(decoded: DataFrame, columns: tuple[str, ...], keep_request: bool, dedupe: bool) -> DataFrame:
+    """Typed columns of the rows with a valid timestamp.
 
-def _decoded(pulls: DataFrame, schema, dedupe: bool) -> DataFrame:
-    pulls = spread(pulls)
-    rows = distinct_landing(pulls) if dedupe else pulls
-    # Parsed inside a generator: a later filter on a parsed field cannot be
-    # pushed below it, so each record is parsed once, not once per use.
-    return rows.select("*", F.inline(F.array(F.struct(F.from_json("record", schema).alias("r")))))
+    Rows landed twice are exact copies, so a plain ``distinct`` is exact. It
+    runs on the typed columns: the record text is never grouped or shuffled.
+    """
+    cols = list(columns) + (["requested_sn", "requested_day"] if keep_request else [])
+    rows = decoded.where(F.col("timestamp").isNotNull()).select(*cols)
+    return rows.distinct() if dedupe else rows
 
 
 def _sn_and_time(r: str = "r") -> dict:
@@ -61,14 +59,11 @@ def _sn_and_time(r: str = "r") -> dict:
     }
 
 
-def decode_readings(pulls: DataFrame, dedupe: bool = True) -> DataFrame:
-    """Every distinct landed record of the processed endpoint with its typed fields.
+def decode_readings(pulls: DataFrame) -> DataFrame:
+    """Every landed record of the processed endpoint with its typed fields, landed copies included.
 
-    Keeps ``requested_sn``, ``requested_day`` and the record text, and leaves
-    ``timestamp`` NULL where it is absent or invalid; :func:`parse_readings`
-    and :func:`rejected_records` split on it. ``dedupe=False`` skips removing
-    landed copies, for consumers such as the merge that are unaffected by them
-    and so save a shuffle.
+    ``timestamp`` is NULL where it is absent or invalid; :func:`parse_readings`
+    and :func:`rejects_of` split on it. Only such rows keep their record text.
     """
     r = F.col("r")
     fields = {
@@ -80,13 +75,17 @@ def decode_readings(pulls: DataFrame, dedupe: bool = True) -> DataFrame:
         "temp": json_number(r.getField("met").getField("temp")),
         "raw_timestamp": r.getField("timestamp"),
     }
-    return _decoded(pulls, READING_RECORD_SCHEMA, dedupe).withColumns(fields)
+    rejected = F.when(F.col("timestamp").isNull(), F.col("record"))
+    return _decoded(pulls, READING_RECORD_SCHEMA).withColumns(fields).withColumn("record", rejected).drop("r")
 
 
 def parse_readings(pulls: DataFrame, keep_request: bool = False, dedupe: bool = True) -> DataFrame:
-    """Typed minute rows, one per distinct landed record with a valid timestamp."""
-    cols = list(PARSED_READING_COLUMNS) + (["requested_sn", "requested_day"] if keep_request else [])
-    return decode_readings(pulls, dedupe).where(F.col("timestamp").isNotNull()).select(*cols)
+    """Typed minute rows, one per distinct landed record with a valid timestamp.
+
+    ``dedupe=False`` keeps landed copies, for consumers such as the merge that
+    are unaffected by them and so save a shuffle.
+    """
+    return _typed_rows(decode_readings(pulls), PARSED_READING_COLUMNS, keep_request, dedupe)
 
 
 def rejects_of(decoded: DataFrame) -> DataFrame:
@@ -102,7 +101,7 @@ def rejects_of(decoded: DataFrame) -> DataFrame:
 
 def rejected_records(pulls: DataFrame) -> DataFrame:
     """The distinct landed records that parsing drops, with the reason."""
-    return rejects_of(decode_readings(pulls))
+    return rejects_of(decode_readings(pulls)).distinct()
 
 
 def parse_wind(pulls: DataFrame, keep_request: bool = False, dedupe: bool = True) -> DataFrame:
@@ -116,8 +115,4 @@ def parse_wind(pulls: DataFrame, keep_request: bool = False, dedupe: bool = True
         "ws": json_number(r.getField("met.ws")),
         "wd": json_number(r.getField("met.wd")),
     }
-    cols = list(PARSED_WIND_COLUMNS) + (["requested_sn", "requested_day"] if keep_request else [])
-    return (
-        _decoded(pulls, WIND_RECORD_SCHEMA, dedupe).withColumns(fields)
-        .where(F.col("timestamp").isNotNull()).select(*cols)
-    )
+    return _typed_rows(_decoded(pulls, WIND_RECORD_SCHEMA).withColumns(fields), PARSED_WIND_COLUMNS, keep_request, dedupe)

@@ -140,6 +140,23 @@ def replace_days(spark: SparkSession, df: DataFrame, path: str, time_col: str =
     return rows
 
 
+def latest_version(spark: SparkSession, path: str) -> str | None:
+    """The folder of a versioned table's newest complete version."""
+    pattern = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{path}/*/_SUCCESS")
+    found = pattern.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(pattern)
+    return max((f.getPath().getParent().toString() for f in found or []), default=None)
+
+
+def write_version(spark: SparkSession, df: DataFrame, path: str) -> None:
+    """Write the next version of a small table beside the earlier ones.
+
+    Readers see it once it is complete, so a crash leaves the version before it in force. Earlier versions stay.
+    """
+    last = latest_version(spark, path)
+    number = int(os.path.basename(last).split("-")[0]) + 1 if last else 0
+    df.repartition(1).write.parquet(f"{path}/{number:09d}-{uuid.uuid4().hex[:8]}")
+
+
 def days_of(df: DataFrame, time_col: str = "timestamp") -> list[dt.date]:
     """The distinct UTC days of a batch (a short list: the days a run touches)."""
     return [r[0] for r in df.select(utc_day(time_col).alias("d")).distinct().collect()]

@@ -37,7 +37,9 @@ from plumeline.schemas import (
 )
 from plumeline.sources.landing import decode_readings, parse_wind, rejects_of
 from plumeline.session import checkpoint_root
-from plumeline.sources.store import days_of, finish_replacement, read_store, replace_days, staged, write_days
+from plumeline.sources.store import (
+    days_of, finish_replacement, latest_version, read_store, replace_days, write_days, write_version,
+)
 
 VERSION = T.DecimalType(38, 0)
 
@@ -96,7 +98,7 @@ class _MinuteIncrement:
     def __call__(self, batch: DataFrame, epoch_id: int) -> None:
         spark, paths, cfg = self.spark, self.paths, self.cfg
         checkpoint_root(spark)
-        decoded = decode_readings(batch, dedupe=False).checkpoint(eager=True)
+        decoded = decode_readings(batch).checkpoint(eager=True)
         if paths.quarantine:
             rejects_of(decoded).write.mode("overwrite").parquet(os.path.join(paths.quarantine, f"batch={epoch_id}"))
         rows = guard_pm(decoded.where(F.col("timestamp").isNotNull()), cfg.pm_max)
@@ -145,10 +147,15 @@ def status_of_recent(spark: SparkSession, store_path: str, sensors: DataFrame, c
     return S.status_inputs(recent, cfg)
 
 
+def current_status(spark: SparkSession, paths: StreamPaths) -> DataFrame:
+    """The status table as last published."""
+    return spark.read.parquet(latest_version(spark, paths.status))
+
+
 def publish_status(spark: SparkSession, paths: StreamPaths, increment: DataFrame, cfg: RunConfig) -> None:
-    """Recompute the status of the sensors an increment touched and rewrite the status table."""
+    """Recompute the status of the sensors an increment touched and publish the next version of the status table."""
     touched = increment.groupBy("sn").agg(F.max("timestamp").alias("_inc_last"))
-    old = spark.read.parquet(paths.status)
+    old = current_status(spark, paths)
     fresh = status_of_recent(spark, paths.store, touched.select("sn"), cfg)
     parts = (
         touched.join(fresh, "sn", "left")
@@ -157,8 +164,7 @@ def publish_status(spark: SparkSession, paths: StreamPaths, increment: DataFrame
     )
     new = S.finish_status(parts, cfg)
     table = old.join(touched.select("sn"), "sn", "left_anti").unionByName(new.select(*STATUS_COLUMNS))
-    out = staged(spark, table.coalesce(1))
-    out.write.mode("overwrite").parquet(paths.status)
+    write_version(spark, table, paths.status)
 
 
 def run_stream(spark: SparkSession, paths: StreamPaths, handler, max_files: int = 1):
@@ -182,7 +188,7 @@ def stream_readings(spark: SparkSession, store: DataFrame | None, paths: StreamP
         if paths.hourly:
             write_days(hourly_qc(store, cfg), paths.hourly, time_col="hour_utc", sort=("sn", "hour_utc"))
         if paths.status:
-            S.sensor_status(store, cfg).coalesce(1).write.mode("overwrite").parquet(paths.status)
+            write_version(spark, S.sensor_status(store, cfg), paths.status)
     run_stream(spark, paths, _MinuteIncrement(spark, paths, cfg), max_files)
     return current_store(spark, paths.store, MINUTE_SCHEMA)
 
