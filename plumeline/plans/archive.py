@@ -7,7 +7,10 @@ Readability of a day's file is known from the listing the archive keeps
 
 from __future__ import annotations
 
+import datetime as dt
+import logging
 import os
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,6 +25,8 @@ from plumeline.session import checkpoint_root, run_folder
 from plumeline.sources.store import path_exists, read_store, write_days
 from plumeline.sources.tables import FleetTables
 
+log = logging.getLogger(__name__)
+
 
 def readable_archive(t: FleetTables) -> DataFrame:
     """Archived rows of days whose file is listed readable."""
@@ -54,17 +59,20 @@ def day_inventory(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def run_archive(spark: SparkSession, store: DataFrame, archive_root: str, archived: DataFrame | None,
-                cfg: RunConfig = DEFAULT, columns=MINUTE_COLUMNS) -> DataFrame:
+                cfg: RunConfig = DEFAULT, columns=MINUTE_COLUMNS,
+                read_days: Callable[[list[dt.date]], DataFrame] | None = None) -> DataFrame:
     """Decide every stored day's action and write the write/replace days, one sorted file each.
 
+    ``read_days`` reads given days of a partitioned store, which spares scanning the others for the write.
     Returns the plan table (materialised once, so the decision and the write agree).
     """
     checkpoint_root(spark)
     plan = A.archive_plan(A.day_inventory(store), archived, cfg).checkpoint(eager=True)
     chosen = [r["day"] for r in plan.where(F.col("action").isin("write", "replace")).select("day").collect()]
     if chosen:
-        rows = store.select(*columns).where(utc_day("timestamp").isin(chosen))
-        write_days(rows, archive_root, files_per_day=cfg.archive_files_per_day)
+        rows = read_days(chosen) if read_days else store.where(utc_day("timestamp").isin(chosen))
+        write_days(rows.select(*columns), archive_root, files_per_day=cfg.archive_files_per_day)
+    log.info("archive: %s", A.action_counts(plan).first().asDict())
     return plan
 
 
@@ -93,7 +101,9 @@ def restore_store(spark: SparkSession, folder: str) -> DataFrame:
     write_days(readable_archive(t), root, files_per_day=1)
     restored = restore(t.minutes.select(*MINUTE_COLUMNS), read_store(spark, root, MINUTE_SCHEMA), DEFAULT.as_of)
     write_days(restored, store)
-    return read_store(spark, store, MINUTE_SCHEMA)
+    whole = read_store(spark, store, MINUTE_SCHEMA)
+    log.info("restore: %d rows inserted", whole.count() - t.minutes.count())
+    return whole
 
 
 def compare_store_archive(spark: SparkSession, folder: str) -> DataFrame:

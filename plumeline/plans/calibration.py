@@ -2,15 +2,23 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+import logging
+
+from pyspark.sql import DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
+from plumeline.config import RunConfig
 from plumeline.operators import calibration as C
 from plumeline.operators import colocation as M
 from plumeline.operators.fitting import ols_fit, r_squared
 from plumeline.operators.hourly import hourly_qc as build_hourly
 from plumeline.plans.fleet import DEFAULT, tables
-from plumeline.session import checkpoint_root
+from plumeline.plans.hourly import build_hourly_table
+from plumeline.schemas import LABELLED_HOURLY_SCHEMA
+from plumeline.session import checkpoint_root, run_folder
+from plumeline.sources.store import read_store, replace_days
+
+log = logging.getLogger(__name__)
 
 PM_INPUTS = ("pm25", "pm1", "pm10", "rh", "temp")
 PM_COEFS = ("b_pm25_raw", "b_pm1_raw", "b_pm10_raw", "b_met_rh", "b_met_temp")
@@ -58,9 +66,28 @@ def calibrate_o3(spark: SparkSession, folder: str) -> DataFrame:
     return calibrated(spark, folder).select("sn", "hour_utc", "o3_cal")
 
 
+def report_coverage(hourly: DataFrame) -> Row:
+    """Log and return how many hours are calibrated per pollutant."""
+    coverage = C.calibration_coverage(hourly).first()
+    log.info("calibration coverage: %s", coverage.asDict())
+    return coverage
+
+
+def calibrate_table(spark: SparkSession, path: str, curve_sheet: DataFrame, cfg: RunConfig = DEFAULT) -> DataFrame:
+    """Write calibrated PM2.5 and ozone back into the hourly table at ``path`` and report the coverage."""
+    labelled = read_store(spark, path, LABELLED_HOURLY_SCHEMA)
+    rows = C.calibrate_hourly(labelled, curve_sheet, cfg)
+    replace_days(spark, rows, path, time_col="hour_utc")
+    written = read_store(spark, path, rows.schema)
+    report_coverage(written)
+    return written
+
+
 def calibrate_hourly(spark: SparkSession, folder: str) -> DataFrame:
-    """The labelled hourly table with calibrated PM2.5 and ozone."""
-    return calibrated(spark, folder)
+    """The labelled hourly table with calibrated PM2.5 and ozone written back into it."""
+    t, path = tables(spark, folder), f"{run_folder(spark, 'calibrate')}/sensor_hourly"
+    build_hourly_table(spark, t.minutes, path)
+    return calibrate_table(spark, path, C.load_curves(t.curve_rows))
 
 
 def calibration_coverage(spark: SparkSession, folder: str) -> DataFrame:

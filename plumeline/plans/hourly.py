@@ -3,13 +3,18 @@
 from __future__ import annotations
 
 import datetime as dt
+import logging
 
 from pyspark.sql import DataFrame, SparkSession
 
-from plumeline.config import UTC
+from plumeline.config import UTC, RunConfig
 from plumeline.operators import hourly as H
 from plumeline.operators.fetch import active_sensors
 from plumeline.plans.fleet import DEFAULT, tables
+from plumeline.session import run_folder
+from plumeline.sources.store import read_store, rebuild_table
+
+log = logging.getLogger(__name__)
 
 # The stored minute table's span: 2025-05-01 through 2025-05-25, hour starts.
 GRID_START = dt.datetime(2025, 5, 1, 0, tzinfo=UTC)
@@ -26,14 +31,28 @@ def day_pm_counts(spark: SparkSession, folder: str) -> DataFrame:
     return H.day_pm_counts(tables(spark, folder).minutes)
 
 
+def report_statuses(hourly: DataFrame) -> None:
+    """Log the hours per PM status."""
+    log.info("hours per status: %s", {r.pm_status: r.hours for r in H.status_histogram(hourly).collect()})
+
+
+def build_hourly_table(spark: SparkSession, readings: DataFrame, path: str, cfg: RunConfig = DEFAULT) -> DataFrame:
+    """Replace the hourly table at ``path``, partitioned by UTC day, report its statuses and return what was written."""
+    rows = H.hourly_qc(readings, cfg)
+    rebuild_table(rows, path, time_col="hour_utc", sort=("sn", "hour_utc"))
+    written = read_store(spark, path, rows.schema)
+    report_statuses(written)
+    return written
+
+
 def hourly_qc(spark: SparkSession, folder: str) -> DataFrame:
-    """The labelled hourly table: each sensor-hour's PM2.5 and why it is missing."""
-    return H.hourly_qc(tables(spark, folder).minutes, DEFAULT)
+    """The labelled hourly table, written and read back: each sensor-hour's PM2.5 and why it is missing."""
+    return build_hourly_table(spark, tables(spark, folder).minutes, f"{run_folder(spark, 'hourly')}/sensor_hourly")
 
 
 def status_histogram(spark: SparkSession, folder: str) -> DataFrame:
     """Hours per hourly PM status, largest first."""
-    return H.status_histogram(hourly_qc(spark, folder))
+    return H.status_histogram(H.hourly_qc(tables(spark, folder).minutes, DEFAULT))
 
 
 def gap_filled(spark: SparkSession, folder: str, start: dt.datetime = GRID_START,

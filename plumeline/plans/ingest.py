@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from plumeline.config import RunConfig
-from plumeline.functions import utc_day
+from plumeline.functions import as_of_lit, utc_day
 from plumeline.operators import fetch as FE
 from plumeline.operators import landing_audit as LA
 from plumeline.operators.guards import guard_pm as guard_pm_op
@@ -27,6 +27,7 @@ from plumeline.plans.fleet import DEFAULT, guarded_readings, guarded_wind, in_wi
 from plumeline.schemas import LABELLED_HOURLY_COLUMNS, MINUTE_COLUMNS, MINUTE_SCHEMA, WIND_SCHEMA
 from plumeline.session import checkpoint_root, run_folder
 from plumeline.sources import landing as LD
+from plumeline.sources.fetch import FetchFn, fetch_sensor_days, land_fetches
 from plumeline.sources.store import days_of, finish_replacement, read_store, replace_days, write_days
 from plumeline.sources.tables import FleetTables
 
@@ -39,6 +40,15 @@ class IngestFailed(RuntimeError):
     """A run submitted no rows and had failed fetches; it must stop."""
 
 
+@dataclass(frozen=True)
+class Fetched:
+    """What one round of fetching gives an ingest."""
+
+    roster: DataFrame
+    attempts: DataFrame
+    reading_pulls: DataFrame
+
+
 @dataclass
 class IngestResult:
     health: Row
@@ -105,18 +115,27 @@ def wind_ingest_report(spark: SparkSession, folder: str) -> DataFrame:
         F.max("failed_sensors").alias("failed_sensors"))
 
 
-def run_ingest(spark: SparkSession, t: FleetTables, store_path: str, cfg: RunConfig = DEFAULT,
+def rejected_path(store_path: str) -> str:
+    """Where the ingest keeps the records it rejected."""
+    return f"{store_path.rstrip('/')}.rejected"
+
+
+def run_ingest(spark: SparkSession, t: FleetTables | Fetched, store_path: str, cfg: RunConfig = DEFAULT,
                on_failed: str = "raise") -> IngestResult:
     """The scheduled ingest into the day-partitioned store at ``store_path``.
 
-    The window's guarded batch is materialised once (a reliable checkpoint in
-    the shared folder), then counted, rated and merged from there. A failed
+    The window's records are decoded once (a reliable checkpoint in the shared
+    folder), then counted, rated and merged from there. Records without a valid
+    timestamp are added, with the run's time, to ``<store_path>.rejected``. A failed
     run raises :class:`IngestFailed` (or, with ``on_failed="skip"``, leaves
     the store unchanged); a degraded run warns. Only the touched days of the
     store are read and rewritten.
     """
     checkpoint_root(spark)
-    batch = in_window(guarded_readings(t, cfg, dedupe=False), cfg).checkpoint(eager=True)
+    decoded = in_window(LD.decode_readings(t.reading_pulls), cfg).checkpoint(eager=True)
+    rejects = LD.rejects_of(decoded).distinct().withColumn("as_of", as_of_lit(cfg.as_of))
+    rejects.write.mode("append").parquet(rejected_path(store_path))
+    batch = guard_pm_op(decoded.where(F.col("timestamp").isNotNull()), cfg.pm_max)
     submitted = batch.select("pull_id", "pos").distinct()
     health = FE.ingest_health(submitted, FE.fetch_outcomes(t.attempts), FE.sensor_day_grid(t.roster, cfg),
                               "processed", cfg).first()
@@ -134,6 +153,18 @@ def run_ingest(spark: SparkSession, t: FleetTables, store_path: str, cfg: RunCon
     return IngestResult(health, touched)
 
 
+def fetch_and_ingest(spark: SparkSession, roster: DataFrame, fetch: FetchFn, landing: str, store_path: str,
+                     cfg: RunConfig = DEFAULT, **fetching) -> IngestResult:
+    """Fetch every active sensor-day of the re-pull window, land the answers under ``landing`` and ingest them.
+
+    ``fetch(sn, day, endpoint)`` returns a payload as JSON text; ``fetching`` passes retries, waits and concurrency
+    to :func:`plumeline.sources.fetch.fetch_sensor_days`. A run without any answer raises :class:`IngestFailed`.
+    """
+    fetched = fetch_sensor_days(FE.sensor_day_grid(roster, cfg), fetch, **fetching)
+    attempts, pulls = land_fetches(spark, fetched, landing)
+    return run_ingest(spark, Fetched(roster, attempts, pulls), store_path, cfg)
+
+
 def run_ingest_wind(spark: SparkSession, t: FleetTables, store_path: str, cfg: RunConfig = DEFAULT) -> Row:
     """Wind ingest into the day-partitioned wind store; failures are reported and never stop the run."""
     checkpoint_root(spark)
@@ -204,12 +235,12 @@ def relabel_touched_days(spark: SparkSession, folder: str) -> DataFrame:
     store, hourly = os.path.join(run, "sensor_data"), os.path.join(run, "sensor_hourly")
     seed_store(t.minutes, store)
     write_days(build_hourly(t.minutes, DEFAULT), hourly, time_col="hour_utc", sort=("sn", "hour_utc"))
-    run_ingest(spark, t, store, DEFAULT)
+    touched = run_ingest(spark, t, store, DEFAULT).touched_days
     batch = in_window(guarded_readings(t, DEFAULT, dedupe=False), DEFAULT)
-    pairs = batch.select("sn", utc_day("timestamp").alias("day")).distinct()
-    merged = read_store(spark, store, MINUTE_SCHEMA)
+    pairs = batch.select("sn", utc_day("timestamp").alias("day")).distinct().checkpoint()
+    merged = read_store(spark, store, MINUTE_SCHEMA, touched)
     relabel(spark, merged, hourly, pairs, DEFAULT)
-    h = read_store(spark, hourly, build_hourly(t.minutes, DEFAULT).schema)
+    h = read_store(spark, hourly, build_hourly(t.minutes, DEFAULT).schema, touched)
     return h.join(pairs, [h.sn == pairs.sn, utc_day(h.hour_utc) == pairs.day], "left_semi").select(
         *LABELLED_HOURLY_COLUMNS)
 

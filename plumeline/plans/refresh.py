@@ -15,12 +15,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from plumeline.config import RunConfig
 from plumeline.operators import archive as A
-from plumeline.operators.calibration import calibrate_hourly, calibration_coverage, load_curves
+from plumeline.operators.calibration import calibrate_hourly, load_curves
 from plumeline.operators.hourly import hourly_qc
 from plumeline.operators.merge import restore
 from plumeline.plans.archive import archive_listing, readable_archive, run_archive
+from plumeline.plans.calibration import report_coverage
 from plumeline.plans.exports import publish
 from plumeline.plans.fleet import DEFAULT, tables
+from plumeline.plans.hourly import report_statuses
 from plumeline.plans.ingest import run_ingest, run_ingest_wind, seed_store
 from plumeline.schemas import CALIBRATED_HOURLY_COLUMNS, MINUTE_SCHEMA, WIND_SCHEMA
 from plumeline.session import run_folder
@@ -80,10 +82,12 @@ def refresh(spark: SparkSession, t: FleetTables, paths: RunPaths, archived: Data
     calibrated = calibrate_hourly(hourly_qc(readings, cfg), load_curves(t.curve_rows), cfg)
     rebuild_table(calibrated, paths.hourly, time_col="hour_utc", sort=("sn", "hour_utc"))
     hourly = read_store(spark, paths.hourly, calibrated.schema).select(*CALIBRATED_HOURLY_COLUMNS)
-    cov = calibration_coverage(hourly).first()
+    report_statuses(hourly)
+    cov = report_coverage(hourly)
     if archived is None:
         archived = archive_listing(spark, paths.archive)
-    plan = run_archive(spark, readings, paths.archive, archived, cfg)
+    plan = run_archive(spark, readings, paths.archive, archived, cfg,
+                       read_days=lambda days: read_store(spark, paths.store, MINUTE_SCHEMA, days))
     acts = A.action_counts(plan).first()
     pub = publish(spark, readings, hourly, read_store(spark, paths.wind, WIND_SCHEMA), paths.out, cfg)
     return {**summary, "n_hours": cov["n_hours"], "n_pm25_cal": cov["n_pm25_cal"], "n_o3_cal": cov["n_o3_cal"],

@@ -3,7 +3,7 @@
 A run is a burst of fetch attempts; runs are separated by more than
 ``RUN_GAP_MINUTES`` without an attempt. The replay starts from the readable
 archive (a restore), then applies each run's landed records and the archive
-decision at that run's start time.
+decision at that run's start time. A failed run stops before it archives anything.
 
 Nothing is looped on the driver. The merge keeps, per key, the highest
 version for measurements and the lowest for coordinates, so the store after
@@ -23,6 +23,7 @@ from plumeline.operators.archive import archived_counts
 from plumeline.operators.fetch import fetch_outcomes, rate_health
 from plumeline.plans.archive import readable_archive
 from plumeline.plans.fleet import DEFAULT, guarded_readings, tables
+from plumeline.session import checkpoint_root
 
 RUN_GAP_MINUTES = 10
 
@@ -57,8 +58,17 @@ def replay(t, cfg=DEFAULT) -> DataFrame:
         runs.select(F.col("pull_id").alias("first_pull_id"), "run_no"), "first_pull_id")
     fails = outcomes.groupBy("run_no").agg(F.count_if(~F.col("ok")).alias("failures"))
 
-    landed = guarded_readings(t, cfg).join(runs.select("pull_id", "run_no"), "pull_id")
+    checkpoint_root(t.spark)
+    landed = guarded_readings(t, cfg).select("pull_id", "sn", "timestamp").join(
+        runs.select("pull_id", "run_no"), "pull_id").checkpoint()
     rows = landed.groupBy("run_no").agg(F.count(F.lit(1)).alias("rows"))
+    zero = F.lit(0).cast("long")
+    rated = (
+        run_info.join(grid, "run_no", "left").join(rows, "run_no", "left").join(fails, "run_no", "left")
+        .na.fill(0, ["grid_pairs", "rows", "failures"])
+        .withColumn("health", rate_health(F.col("rows"), F.col("failures"), F.col("grid_pairs")))
+        .checkpoint()
+    )
 
     init = readable_archive(t).select("sn", "timestamp").distinct().withColumn("run_no", F.lit(0).cast("long"))
     seen = landed.select("sn", "timestamp", F.col("run_no").cast("long")).unionByName(init)
@@ -83,10 +93,10 @@ def replay(t, cfg=DEFAULT) -> DataFrame:
         .withColumn("n_store", F.sum(F.coalesce("adds", F.lit(0))).over(upto))
         .withColumn("last_ts", F.max("last").over(upto))
         .withColumn("prev_store", F.lag("n_store").over(wd))
-        .join(run_info, "run_no")
+        .join(rated.select("run_no", "run_start", (F.col("health") == "failed").alias("_failed")), "run_no")
         .join(listing, "day", "left")
     )
-    eligible = (F.col("n_store") > 0) & (F.col("day") < F.to_date("run_start")) & (F.hour("last_ts") >= 23)
+    eligible = ~F.col("_failed") & (F.col("n_store") > 0) & (F.col("day") < F.to_date("run_start")) & (F.hour("last_ts") >= 23)
     dr = dr.withColumn("_elig", eligible).withColumn(
         "_first_elig", F.min(F.when(F.col("_elig"), F.col("run_no"))).over(Window.partitionBy("day")))
     archived_n = F.when(F.col("readable"), F.col("n_archive"))
@@ -103,25 +113,20 @@ def replay(t, cfg=DEFAULT) -> DataFrame:
         .when(F.col("run_no") == F.col("_first_elig"), first_action)
         .otherwise(later_action)
     )
-    acts = dr.where((F.col("run_no") > 0) & (F.col("n_store") > 0)).withColumn("action", action).groupBy(
+    acts = dr.where((F.col("run_no") > 0) & (F.col("n_store") > 0) & ~F.col("_failed")).withColumn("action", action).groupBy(
         "run_no").agg(
         F.count_if(F.col("action") == "write").alias("days_written"),
         F.count_if(F.col("action") == "replace").alias("days_replaced"),
         F.count_if(F.col("action").startswith("skip_")).alias("days_skipped"))
 
-    zero = F.lit(0).cast("long")
+    counts = ("keys_added", "keys_updated", "days_written", "days_replaced", "days_skipped")
     out = (
-        run_info.join(grid, "run_no", "left").join(rows, "run_no", "left").join(fails, "run_no", "left")
-        .join(key_counts, "run_no", "left").join(acts, "run_no", "left")
-        .select("run_no", "run_start",
-                *[F.coalesce(F.col(c), zero).alias(c) for c in ("grid_pairs", "rows", "failures", "keys_added",
-                                                                 "keys_updated", "days_written", "days_replaced",
-                                                                 "days_skipped")])
+        rated.join(key_counts, "run_no", "left").join(acts, "run_no", "left")
+        .select(*rated.columns, *[F.coalesce(F.col(c), zero).alias(c) for c in counts])
     )
     cum = Window.orderBy("run_no").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     return (
-        out.withColumn("health", rate_health(F.col("rows"), F.col("failures"), F.col("grid_pairs")))
-        .withColumn("store_rows", F.lit(n_init) + F.sum("keys_added").over(cum))
+        out.withColumn("store_rows", F.lit(n_init) + F.sum("keys_added").over(cum))
         .select("run_no", "run_start", "grid_pairs", "rows", "failures", "health", "keys_added", "keys_updated",
                 "store_rows", "days_written", "days_replaced", "days_skipped")
         .orderBy("run_no")

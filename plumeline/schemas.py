@@ -92,3 +92,8 @@ HOURLY_EXTRACT_COLUMNS = (
 )
 FEED_COLUMNS = ("sn", "timestamp", "geo_lat", "geo_lon", "co", "no", "no2", "o3", "pm1", "pm10", "pm25", "rh", "temp")
 WIND_EXTRACT_COLUMNS = ("sn", "timestamp", "ws", "wd")
+
+LABELLED_HOURLY_SCHEMA = T.StructType([
+    T.StructField(c, {"sn": S, "hour_utc": TS, "n_obs": L, "n_pm25": L, "pm_status": S, "hour_complete": B}.get(c, D))
+    for c in LABELLED_HOURLY_COLUMNS
+])

@@ -15,6 +15,7 @@ from __future__ import annotations
 import datetime as dt
 import os
 import time
+import uuid
 from collections.abc import Callable
 
 import pandas as pd
@@ -70,14 +71,14 @@ def fetch_sensor_days(grid: DataFrame, fetch: FetchFn, endpoint: str = "processe
 
 
 def land_fetches(spark: SparkSession, fetched: DataFrame, root: str) -> tuple[DataFrame, DataFrame]:
-    """Write the fetch outcomes once, then derive the attempt log and the landing log from the written rows.
+    """Write the fetch outcomes once, then derive the attempt log and the landing log from these rows alone.
 
     Returns ``(attempts, pulls)`` in the layouts of ``pull_attempts`` and
     ``reading_pulls``: one attempt row each, and one landing row per record
     of each successful payload with its position in the payload.
     """
-    path = os.path.join(root, "fetched")
-    fetched.write.mode("append").parquet(path)
+    path = os.path.join(root, "fetched", f"fetch={uuid.uuid4().hex}")
+    fetched.write.parquet(path)
     landed = spark.read.schema(FETCHED_SCHEMA).parquet(path)
     records = F.from_json("payload", T.ArrayType(T.StringType()))
     attempts = landed.select(*[c for c in FETCHED_SCHEMA.fieldNames() if c != "payload"],

@@ -6,7 +6,10 @@ import os
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from plumeline.operators.calibration import load_curves
+from plumeline.schemas import CURVE_SCHEMA
 from plumeline.session import pin_utc
 
 TABLES = (
@@ -15,6 +18,19 @@ TABLES = (
 )
 
 
+def read_curve_sheet(spark: SparkSession, path: str) -> DataFrame:
+    """Read and validate a calibration sheet from one CSV file, its lines numbered from 1 in file order.
+
+    Quoted commas, quotes and line breaks stay in their field. ``NA`` is NULL, and so is an empty number; empty text
+    stays empty. The file is read by one task, which keeps its order: a sheet has a few lines per sensor.
+    """
+    sheet = spark.read.csv(path, header=True, multiLine=True, escape='"')
+    text = {f.name for f in CURVE_SCHEMA.fields if f.dataType.typeName() == "string"}
+    cells = [F.when(F.col(f"`{c}`").isNull() & F.lit(c in text), F.lit("")).when(F.col(f"`{c}`") != "NA", F.col(f"`{c}`")).alias(c)
+             for c in sheet.columns]
+    return load_curves(sheet.select(*cells, (F.monotonically_increasing_id() + 1).alias("line_no")))
+
+
 class FleetTables:
     """Lazy access to the tables of one folder, ``<folder>/<name>.parquet``.
 

@@ -45,6 +45,6 @@ def test_newest_row_is_limited_before_the_shuffle(spark, sf0001):
 
 
 def test_merge_and_rollup_aggregate_by_hash(spark, sf0001):
-    for name in ("hourly_qc", "sensor_status", "store_span", "repull_changes", "late_arrivals"):
+    for name in ("status_histogram", "sensor_status", "store_span", "repull_changes", "late_arrivals"):
         plan = physical(job(name)(spark, sf0001))
         assert "SortAggregate" not in plan, name

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+from plumeline.operators.fetch import fetch_outcomes
 from plumeline.plans.archive import readable_archive
 from plumeline.plans.fleet import guarded_readings
 from plumeline.plans.replay import replay, run_numbers
@@ -23,8 +24,15 @@ def test_replay_matches_sequential_simulation(spark, sf001):
         d = r.timestamp.date()
         archived[d] = archived.get(d, 0) + 1
     archive = {d: (archived.get(d, 0) if ok else None) for d, ok in files.items()}
+    failed = {}
+    run_of = dict(zip(runs.pull_id, runs.run_no))
+    for r in fetch_outcomes(t.attempts).where("endpoint = 'processed' and not ok").collect():
+        failed[run_of[r.first_pull_id]] = failed.get(run_of[r.first_pull_id], 0) + 1
     expected = []
     for run_no, start in starts.items():
+        if failed.get(run_no) and not (landed.run_no == run_no).any():
+            expected.append((run_no, 0, len(store), 0, 0, 0))  # a failed run stops before it archives
+            continue
         keys = set(zip(landed[landed.run_no == run_no].sn, landed[landed.run_no == run_no].timestamp))
         added = keys - store
         store |= keys
