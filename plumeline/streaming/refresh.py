@@ -50,7 +50,10 @@ def state_schema(schema: T.StructType) -> T.StructType:
 
 @dataclass(frozen=True)
 class StreamPaths:
-    """Folders of one streaming refresh: landing, store state, hourly table, quarantine, status, checkpoint."""
+    """Folders of one streaming refresh: landing, store state, hourly table, quarantine, status, checkpoint.
+
+    With ``landing_file``, only files of that name in the landing folder are read.
+    """
 
     landing: str
     store: str
@@ -58,23 +61,19 @@ class StreamPaths:
     hourly: str | None = None
     quarantine: str | None = None
     status: str | None = None
+    landing_file: str | None = None
 
     @classmethod
-    def under(cls, root: str, landing: str, with_hourly: bool = True, with_status: bool = False) -> "StreamPaths":
+    def under(cls, root: str, landing: str, with_hourly: bool = True, with_status: bool = False,
+              landing_file: str | None = None) -> "StreamPaths":
         return cls(
-            landing=landing, store=os.path.join(root, "store"), checkpoint=os.path.join(root, "checkpoint"),
+            landing=landing, landing_file=landing_file, store=os.path.join(root, "store"), checkpoint=os.path.join(root, "checkpoint"),
             hourly=os.path.join(root, "hourly") if with_hourly else None,
             quarantine=os.path.join(root, "quarantine") if with_hourly else None,
             status=os.path.join(root, "status") if with_status else None,
         )
 
 
-def land_as_files(pulls: DataFrame, landing: str, files: int = 4) -> None:
-    """Write a landing log into a folder as ``files`` pull-ordered files, as successive landings would."""
-    pulls.repartitionByRange(files, "pull_id").sortWithinPartitions("pull_id", "pos").write.mode(
-        "errorifexists").parquet(landing)
-
-
 def seed_state(store: DataFrame, path: str, columns) -> None:
     """Write the initial store as versioned state: stored rows carry version -1."""
     write_days(as_state(store, columns), path)
@@ -169,7 +168,8 @@ def publish_status(spark: SparkSession, paths: StreamPaths, increment: DataFrame
 
 def run_stream(spark: SparkSession, paths: StreamPaths, handler, max_files: int = 1):
     """Consume every landed file available now, ``max_files`` per increment, then stop."""
-    src = spark.readStream.schema(PULL_SCHEMA).option("maxFilesPerTrigger", max_files).parquet(paths.landing)
+    src = (spark.readStream.schema(PULL_SCHEMA).option("maxFilesPerTrigger", max_files)
+           .option("pathGlobFilter", paths.landing_file or "*").parquet(paths.landing))
     q = (src.writeStream.foreachBatch(handler).option("checkpointLocation", paths.checkpoint)
          .trigger(availableNow=True).start())
     q.awaitTermination()

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from plumeline.config import RunConfig
 from plumeline.operators.hourly import hourly_qc
 from plumeline.plans.fleet import refreshed_minutes, refreshed_wind
+from plumeline.plans.streams import stream_wind_refresh
 from plumeline.schemas import LABELLED_HOURLY_COLUMNS, MINUTE_COLUMNS, MINUTE_SCHEMA, PULL_SCHEMA
 from plumeline.sources.store import read_store
 from plumeline.sources.tables import FleetTables
@@ -104,3 +105,11 @@ def test_late_pm_relabels_an_opc_down_day(spark):
     after = {r.hour_utc.hour: r.pm_status for r in hourly.collect()}
     assert after == {10: "no_pm", 11: "thermal_cutoff", 18: "ok"}
     assert _rows(hourly, LABELLED_HOURLY_COLUMNS) == _rows(hourly_qc(got), LABELLED_HOURLY_COLUMNS)
+
+
+def test_landing_log_may_be_a_file_or_a_folder(spark, sf0001):
+    folder = tempfile.mkdtemp(prefix="plumeline-parts-")
+    for name in ("wind_minutes", "wind_pulls"):
+        spark.read.parquet(f"{sf0001}/{name}.parquet").repartition(3).write.parquet(f"{folder}/{name}.parquet")
+    cols = ["sn", "timestamp", "ws", "wd", "ingested_at"]
+    assert _rows(stream_wind_refresh(spark, folder), cols) == _rows(stream_wind_refresh(spark, sf0001), cols)
