@@ -53,6 +53,8 @@ class Fetched:
 class IngestResult:
     health: Row
     touched_days: list[dt.date]
+    #: Distinct ``sn`` and ``day`` of the merged rows; None if nothing was merged.
+    sensor_days: DataFrame | None = None
 
 
 def parse_readings(spark: SparkSession, folder: str) -> DataFrame:
@@ -150,7 +152,7 @@ def run_ingest(spark: SparkSession, t: FleetTables | Fetched, store_path: str, c
     finish_replacement(spark, store_path)
     old = read_store(spark, store_path, MINUTE_SCHEMA, touched)
     replace_days(spark, upsert_readings(old, batch, cfg.as_of), store_path)
-    return IngestResult(health, touched)
+    return IngestResult(health, touched, batch.select("sn", utc_day("timestamp").alias("day")).distinct())
 
 
 def fetch_and_ingest(spark: SparkSession, roster: DataFrame, fetch: FetchFn, landing: str, store_path: str,
@@ -235,9 +237,8 @@ def relabel_touched_days(spark: SparkSession, folder: str) -> DataFrame:
     store, hourly = os.path.join(run, "sensor_data"), os.path.join(run, "sensor_hourly")
     seed_store(t.minutes, store)
     write_days(build_hourly(t.minutes, DEFAULT), hourly, time_col="hour_utc", sort=("sn", "hour_utc"))
-    touched = run_ingest(spark, t, store, DEFAULT).touched_days
-    batch = in_window(guarded_readings(t, DEFAULT, dedupe=False), DEFAULT)
-    pairs = batch.select("sn", utc_day("timestamp").alias("day")).distinct().checkpoint()
+    result = run_ingest(spark, t, store, DEFAULT)
+    touched, pairs = result.touched_days, result.sensor_days
     merged = read_store(spark, store, MINUTE_SCHEMA, touched)
     relabel(spark, merged, hourly, pairs, DEFAULT)
     h = read_store(spark, hourly, build_hourly(t.minutes, DEFAULT).schema, touched)
