@@ -4,6 +4,8 @@ Vectors close to each other see a fixed set of pivots in nearly the same order.
 its nearest pivots and posted to their inverted files. A query reads the files of its own nearest pivots, ranks what
 it finds by how far the orders differ (Spearman's footrule), and compares only the best with the vectors themselves.
 
+Equal vectors are indexed once, with as many of their smallest ids as an answer can need.
+
 Vectors are extended by one component that gives all the same length, which turns the largest inner product into
 the smallest distance. The index is split into shards; every block of queries visits every shard, and the nearest
 of all shards are merged.
@@ -11,6 +13,7 @@ of all shards are merged.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable
 
 import numpy as np
@@ -42,25 +45,27 @@ def _search_shard(pivots: np.ndarray, longest: float, k: int, reranked: int) ->
         if not len(queries) or not len(shard):
             return empty
         q, v = _matrix(queries["vector"]), _matrix(shard["vector"])
-        q_id, v_id = queries["id"].to_numpy(), shard["id"].to_numpy()
-        by_id = np.argsort(v_id, kind="stable")
-        v, v_id = v[by_id], v_id[by_id]
+        q_id, ids = queries["id"].to_numpy(), shard["ids"].combine_chunks()
+        n_ids, flat = ids.value_lengths().to_numpy(), ids.flatten().to_numpy()
+        starts = np.cumsum(n_ids) - n_ids
         orders = _orders(v, np.sqrt(np.maximum(0, longest**2 - (v**2).sum(axis=1))), pivots, length)
-        files = np.argsort(orders.ravel(), kind="stable")  # inverted files: entries of one pivot side by side
-        bounds = np.searchsorted(orders.ravel()[files], np.arange(len(pivots) + 1))
-        posted, place = files // length, files % length
+        # Inverted files, one row per pivot: how far before the end of each vector's order the pivot stands, 0 if it is missing.
+        files = np.zeros((len(pivots), len(v)), dtype=np.uint16)
+        files[orders.T, np.arange(len(v))] = np.arange(length, 0, -1, dtype=np.uint16)[:, None]
         out = []
         for i, order in enumerate(_orders(q, np.zeros(len(q)), pivots, length)):
-            footrule = np.full(len(v), length * (length + 1), dtype=np.int32)
+            # With missing pivots right after the end, the footrule is length * (length + 1) - 2 * shared.
+            shared = np.zeros(len(v), dtype=np.uint16)
             for rank, pivot in enumerate(order):
-                a, b = bounds[pivot], bounds[pivot + 1]
-                # A pivot missing from either order counts as standing right after its end.
-                footrule[posted[a:b]] += np.abs(place[a:b] - rank).astype(np.int32) - np.int32(2 * length - rank) + place[a:b].astype(np.int32)
-            near = np.argpartition(footrule, reranked)[:reranked] if len(v) > reranked else np.arange(len(v))
-            near = near[v_id[near] != q_id[i]]
+                shared += np.minimum(files[pivot], np.uint16(length - rank))
+            near = np.argpartition(shared, len(v) - reranked)[-reranked:] if len(v) > reranked else np.arange(len(v))
             score = (v[near] * q[i]).sum(axis=1)
-            best = np.lexsort((v_id[near], -score))[:k]
-            out.append((np.full(len(best), q_id[i]), v_id[near][best], score[best]))
+            best = np.lexsort((flat[starts[near]], -score))[: k + 1]  # one of them can be the query alone
+            near, score = near[best], np.repeat(score[best], n_ids[near[best]])
+            found = np.concatenate([flat[a : a + n] for a, n in zip(starts[near], n_ids[near])])
+            score, found = score[found != q_id[i]], found[found != q_id[i]]
+            best = np.lexsort((found, -score))[:k]
+            out.append((np.full(len(best), q_id[i]), found[best], score[best]))
         return pa.table({c: pa.array(np.concatenate([o[j] for o in out])) for j, c in enumerate(("query_id", "vec_id", "score"))}) if out else empty
 
     return run
@@ -78,24 +83,37 @@ def usable_vectors(df: DataFrame, id_col: str, vector_col: str) -> DataFrame:
     return rows.where(F.size("vector") == (common["n"] if common else 0))
 
 
+def _distinct_vectors(vectors: DataFrame, most_ids: int) -> DataFrame:
+    """Columns vector and ids: each distinct vector with its smallest ids in order, ``most_ids`` at most.
+
+    Ids are gathered in two steps, so however many copies a vector has, no task meets more than about the square root
+    of the table's rows at once.
+    """
+    parts = math.isqrt(vectors.count()) + 1
+    smallest = lambda ids: F.slice(F.sort_array(ids), 1, most_ids).alias("ids")
+    some = vectors.groupBy("vector", F.pmod(F.xxhash64("id"), F.lit(parts)).alias("part")).agg(smallest(F.collect_list("id")))
+    return some.groupBy("vector").agg(smallest(F.flatten(F.collect_list("ids"))))
+
+
 def nearest_vectors(
     df: DataFrame, is_query: Column, id_col: str = "vec_id", vector_col: str = "embedding", k: int = 20, reranked: int = 1000, sample: int = 20_000
 ) -> DataFrame:
     """The ``k`` other vectors with the largest inner product for each vector that ``is_query`` picks (over column id).
 
     Returns query_id, rank (from 1), vec_id and score, nearest first and ties by the smaller id. ``reranked``
-    vectors of each shard are compared exactly. Pivots are drawn from at most ``sample`` vectors; all are indexed.
+    distinct vectors of each shard are compared exactly. Pivots are drawn from at most ``sample`` vectors; all are indexed.
     """
     vectors = written(usable_vectors(df, id_col, vector_col), "vectors")
-    longest = vectors.agg(F.max(F.sqrt(F.aggregate("vector", F.lit(0.0), lambda a, x: a + x * x)))).first()[0] or 0.0
-    drawn = vectors.orderBy(F.xxhash64("id", "vector")).limit(min(sample, PIVOTS)).toArrow()
+    distinct = written(_distinct_vectors(vectors, k + 1), "distinct-vectors")
+    longest = distinct.agg(F.max(F.sqrt(F.aggregate("vector", F.lit(0.0), lambda a, x: a + x * x)))).first()[0] or 0.0
+    drawn = distinct.orderBy(F.xxhash64("vector")).limit(min(sample, PIVOTS)).toArrow()
     found = _matrix(drawn["vector"]) if len(drawn) else np.zeros((1, 1))
     pivots = np.c_[found, np.sqrt(np.maximum(0, longest**2 - (found**2).sum(axis=1)))]
 
-    shards = vectors.count() // SHARD_VECTORS + 1
+    shards = distinct.count() // SHARD_VECTORS + 1
     blocks = vectors.where(is_query).count() // BLOCK_QUERIES + 1
     queries = vectors.where(is_query).withColumn("block", F.pmod(F.xxhash64("id"), F.lit(blocks))).withColumn("shard", F.explode(F.sequence(F.lit(0), F.lit(shards - 1)).cast("array<long>")))
-    index = vectors.withColumn("shard", F.pmod(F.xxhash64("vector"), F.lit(shards))).withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)).cast("array<long>")))
+    index = distinct.withColumn("shard", F.pmod(F.xxhash64("vector"), F.lit(shards))).withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)).cast("array<long>")))
     near = queries.groupBy("shard", "block").cogroup(index.groupBy("shard", "block")).applyInArrow(
         _search_shard(pivots, float(longest), k, reranked), "query_id long, vec_id long, score double"
     )

@@ -55,3 +55,26 @@ def test_nearest_vectors(spark):
         assert all(abs(s[x] - y) < 1e-9 for x, y in f.values())
     assert hits / (20 * len(found)) >= 0.9
     assert nearest_vectors(df.limit(0), F.col("id") % 20 == 0).count() == 0
+
+
+def _recall(df, v, ids, k=20):
+    """Share of the right ids found, and what was found, for every twentieth id."""
+    found, hits = {}, 0
+    for r in nearest_vectors(df, F.col("id") % 20 == 0, k=k).collect():
+        found.setdefault(r.query_id, []).append((r["rank"], r.vec_id))
+    for i, f in found.items():
+        s = (v * v[i]).sum(axis=1)
+        s[i] = -np.inf
+        hits += len({x for _, x in f} & set(np.lexsort((ids, -s))[:k].tolist()))
+    return hits / (k * len(found)), {i: [x for _, x in sorted(f)] for i, f in found.items()}
+
+
+def test_nearest_among_many_copies(spark):
+    """A third of all rows hold one vector: the smallest ids win, and other vectors keep their neighbours."""
+    v = np.random.default_rng(6).normal(size=(6000, 64))
+    v /= np.linalg.norm(v, axis=1)[:, None]
+    v[1::3] = v[1]
+    df = spark.createDataFrame([(i, x.tolist()) for i, x in enumerate(v)], "vec_id long, embedding array<double>")
+    _, found = _recall(df, v, np.arange(len(v)))
+    assert len(found) == 300
+    assert found[40] == [i for i in range(1, 67, 3) if i != 40][:20] and found[5980] == list(range(1, 61, 3))
