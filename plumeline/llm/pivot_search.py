@@ -3,6 +3,7 @@
 Vectors close to each other see a fixed set of pivots in nearly the same order. Each vector is stored as the order of
 its nearest pivots and posted to their inverted files. A query reads the files of its own nearest pivots, ranks what
 it finds by how far the orders differ (Spearman's footrule), and compares only the best with the vectors themselves.
+Orders hold a quarter of the pivots, since shorter ones hardly tell vectors apart that are spread evenly.
 
 Equal vectors are indexed once, with as many of their smallest ids as an answer can need.
 
@@ -22,7 +23,7 @@ from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from plumeline.llm.shared import chosen, written
 
-PIVOTS, ORDER, SHARD_VECTORS, BLOCK_QUERIES = 128, 12, 8192, 4096
+PIVOTS, ORDER, SHARD_VECTORS, BLOCK_QUERIES = 256, 64, 8192, 4096
 
 
 def _matrix(column: pa.ChunkedArray) -> np.ndarray:
@@ -30,6 +31,18 @@ def _matrix(column: pa.ChunkedArray) -> np.ndarray:
     return column.flatten().to_numpy(zero_copy_only=False).astype(np.float64).reshape(len(column), -1)
 
 
+def _far_apart(points: np.ndarray, n: int) -> np.ndarray:
+    """``n`` of the points, each the farthest from those before it.
+
+    Pivots side by side in a dense group would stand together in every order and tell nothing apart.
+    """
+    taken, gap = [0], ((points - points[0]) ** 2).sum(axis=1)
+    while len(taken) < min(n, len(points)):
+        taken.append(int(gap.argmax()))
+        gap = np.minimum(gap, ((points - points[taken[-1]]) ** 2).sum(axis=1))
+    return points[taken]
+
+
 def _orders(vectors: np.ndarray, extra: np.ndarray, pivots: np.ndarray, length: int) -> np.ndarray:
     """The numbers of each vector's nearest pivots, nearest first."""
     near = np.c_[vectors, extra] @ pivots.T - (pivots**2).sum(axis=1) / 2
@@ -106,9 +119,9 @@ def nearest_vectors(
     vectors = written(usable_vectors(df, id_col, vector_col), "vectors")
     distinct = written(_distinct_vectors(vectors, k + 1), "distinct-vectors")
     longest = distinct.agg(F.max(F.sqrt(F.aggregate("vector", F.lit(0.0), lambda a, x: a + x * x)))).first()[0] or 0.0
-    drawn = distinct.orderBy(F.xxhash64("vector")).limit(min(sample, PIVOTS)).toArrow()
+    drawn = distinct.orderBy(F.xxhash64("vector")).limit(min(sample, 4 * PIVOTS)).toArrow()
     found = _matrix(drawn["vector"]) if len(drawn) else np.zeros((1, 1))
-    pivots = np.c_[found, np.sqrt(np.maximum(0, longest**2 - (found**2).sum(axis=1)))]
+    pivots = _far_apart(np.c_[found, np.sqrt(np.maximum(0, longest**2 - (found**2).sum(axis=1)))], PIVOTS)
 
     shards = distinct.count() // SHARD_VECTORS + 1
     blocks = vectors.where(is_query).count() // BLOCK_QUERIES + 1

@@ -6,6 +6,7 @@ import hashlib
 import re
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from plumeline.llm.exact_copies import distinct_texts, exact_copies
@@ -69,12 +70,22 @@ def _recall(df, v, ids, k=20):
     return hits / (k * len(found)), {i: [x for _, x in sorted(f)] for i, f in found.items()}
 
 
+@pytest.mark.parametrize("grouped", [0, 800])
+def test_nearest_of_evenly_spread_vectors(spark, grouped):
+    """A full shard of vectors without clusters, or with one dense group."""
+    v = np.random.default_rng(5).normal(size=(8100, 64))
+    v[:grouped] = v[0] + v[:grouped] / 10
+    v /= np.linalg.norm(v, axis=1)[:, None]
+    df = spark.createDataFrame([(i, x.tolist()) for i, x in enumerate(v)], "vec_id long, embedding array<double>")
+    assert _recall(df, v, np.arange(len(v)))[0] >= 0.9
+
+
 def test_nearest_among_many_copies(spark):
     """A third of all rows hold one vector: the smallest ids win, and other vectors keep their neighbours."""
     v = np.random.default_rng(6).normal(size=(6000, 64))
     v /= np.linalg.norm(v, axis=1)[:, None]
     v[1::3] = v[1]
     df = spark.createDataFrame([(i, x.tolist()) for i, x in enumerate(v)], "vec_id long, embedding array<double>")
-    _, found = _recall(df, v, np.arange(len(v)))
-    assert len(found) == 300
+    recall, found = _recall(df, v, np.arange(len(v)))
+    assert recall >= 0.9 and len(found) == 300
     assert found[40] == [i for i in range(1, 67, 3) if i != 40][:20] and found[5980] == list(range(1, 61, 3))
