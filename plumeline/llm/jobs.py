@@ -11,7 +11,7 @@ from plumeline.llm.exact_copies import exact_copies
 from plumeline.llm.jaccard_join import similar_documents
 from plumeline.llm.main_text import extracted_text
 from plumeline.llm.packing import pack_documents
-from plumeline.llm.piece_tokenizer import encoded
+from plumeline.llm.piece_tokenizer import decoded, encoded, ids_crc32
 from plumeline.llm.pivot_search import nearest_vectors
 from plumeline.llm.repeated_passages import cut_repeated_passages
 from plumeline.llm.toxicity import TextClassifier, fit_classifier, toxicity_score
@@ -82,8 +82,11 @@ def page_texts(spark: SparkSession, folder: str) -> DataFrame:
 
 def piece_ids(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's length and digest in SentencePiece ids, and whether they decode to the text."""
-    spark.sparkContext.addFile(_tokenizer_file("piece_bpe_32k.model"))
-    return _table(spark, folder, "documents").select("doc_id", encoded(F.col("text"), "piece_bpe_32k.model").alias("e")).select("doc_id", "e.*")
+    model = "piece_bpe_32k.model"
+    spark.sparkContext.addFile(_tokenizer_file(model))
+    docs = _table(spark, folder, "documents").select("doc_id", "text", encoded(F.col("text"), model).alias("ids"))
+    same = decoded(F.col("ids"), model) == F.coalesce("text", F.lit(""))
+    return docs.select("doc_id", F.size("ids").cast("long").alias("n_ids"), ids_crc32(F.col("ids")).alias("ids_crc32"), same.alias("round_trip"))
 
 
 def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:

@@ -7,6 +7,7 @@ fallback, and the matching decoder. Batches are encoded on several threads.
 
 from __future__ import annotations
 
+import codecs
 import struct
 import zlib
 from collections.abc import Iterator
@@ -120,24 +121,73 @@ def _spaced_words(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
 
 
 def encoded(text: Column, model_name: str) -> Column:
-    """Encode and decode whole texts with a model file given to ``SparkContext.addFile``.
-
-    A struct of n_ids, ids_crc32 (ids as little-endian unsigned 32-bit numbers) and round_trip, which says whether
-    decoding gives the text back. Null counts as empty.
-    """
+    """The ids of whole texts under a model file given to ``SparkContext.addFile``. Null counts as empty."""
 
     def run(texts: pa.Array) -> pa.Array:
         tokenizer, words_alone, known = _loaded(model_name)
 
         def encode(new: list[str]) -> list[tuple[bytes, bool]]:
-            ids = [e.ids for e in tokenizer.encode_batch_fast(new, add_special_tokens=False)]
-            return [(np.array(i, dtype="<u4").tobytes(), a == b) for i, a, b in zip(ids, new, tokenizer.decode_batch(ids))]
+            return [(np.array(e.ids, dtype="<u4").tobytes(), True) for e in tokenizer.encode_batch_fast(new, add_special_tokens=False)]
+
+        ids, n = [np.zeros(0, dtype=np.int32)], [np.zeros(1, dtype=np.int64)]
+        for _, found, first, _ in ids_by_unit(texts, _spaced_words if words_alone else _whole_texts, encode, known, words_alone):
+            ids.append(found.astype(np.int32))
+            n.append(np.diff(first))
+        return pa.ListArray.from_arrays(pa.array(np.cumsum(np.concatenate(n)), pa.int32()), pa.array(np.concatenate(ids)))
+
+    # Spark repeats a deterministic function for every use of its result; this one runs once.
+    return F.arrow_udf(run, "array<int>").asNondeterministic()(text)
 
-        n, crc, same = [], [], []
-        for _, ids, first, lossless in ids_by_unit(texts, _spaced_words if words_alone else _whole_texts, encode, known, words_alone):
-            n += np.diff(first).tolist()
-            crc += [zlib.crc32(ids[a:b].tobytes()) for a, b in zip(first[:-1], first[1:])]
-            same += lossless.tolist()
-        return pa.StructArray.from_arrays([pa.array(n, pa.int64()), pa.array(crc, pa.int64()), pa.array(same, pa.bool_())], ["n_ids", "ids_crc32", "round_trip"])
 
-    return F.arrow_udf(run, "n_ids long, ids_crc32 long, round_trip boolean")(text)
+@lru_cache
+def _piece_bytes(name: str) -> tuple[list[bytes], frozenset[int]]:
+    """What each id stands for in a text, and the ids that lose a space at its start, which encoding put there."""
+    with open(SparkFiles.get(name), "rb") as f:
+        fields = list(message_fields(f.read()))
+    trainer, normal = (next((dict(message_fields(v)) for number, v in fields if number == k), {}) for k in (2, 3))
+    out, marked = [], set()
+    for piece in (dict(message_fields(v)) for number, v in fields if number == 1):
+        raw, kind = piece.get(1, b""), piece.get(3, NORMAL)
+        if normal.get(3, 1) and kind not in (CONTROL, UNKNOWN, BYTE) and raw.startswith(MARK.encode()):
+            marked.add(len(out))
+        special = {CONTROL: b"", UNKNOWN: trainer.get(44, " \u2047 ".encode())}
+        out.append(bytes([int(raw[3:5], 16)]) if kind == BYTE else special.get(kind, raw.replace(MARK.encode(), b" ")))
+    return out, frozenset(marked)
+
+
+def _each_list(lists: pa.Array) -> Iterator[np.ndarray]:
+    """The numbers of each list; null gives none."""
+    ends = np.cumsum(lists.value_lengths().fill_null(0).to_numpy(zero_copy_only=False))
+    flat = lists.flatten()
+    if flat.null_count:
+        raise ValueError("A list of ids holds null.")
+    flat = flat.to_numpy()
+    return (flat[a:b] for a, b in zip(np.r_[0, ends[:-1]].tolist(), ends.tolist()))
+
+
+def decoded(ids: Column, model_name: str) -> Column:
+    """The texts of id lists under a model file given to ``SparkContext.addFile``.
+
+    Control ids leave no text, and bytes that form no character give U+FFFD each. A null list counts as empty; ids
+    that the model does not have raise an error.
+    """
+
+    def run(lists: pa.Array) -> pa.Array:
+        codecs.register_error("each_byte", lambda e: ("\ufffd" * (e.end - e.start), e.end))
+        pieces, marked = _piece_bytes(model_name)
+        out = []
+        for own in _each_list(lists):
+            if len(own) and own.min() < 0:
+                raise IndexError("Ids start from 0.")
+            own = own.tolist()
+            raw = b"".join([pieces[i] for i in own])
+            first = next((i for i in own if pieces[i]), None)
+            out.append(raw[first in marked :].decode(errors="each_byte"))
+        return pa.array(out, pa.string())
+
+    return F.arrow_udf(run, "string")(ids)
+
+
+def ids_crc32(ids: Column) -> Column:
+    """CRC-32 of id lists, each id as a little-endian unsigned 32-bit number."""
+    return F.arrow_udf(lambda lists: pa.array([zlib.crc32(x.astype("<u4").tobytes()) for x in _each_list(lists)], pa.int64()), "long")(ids)

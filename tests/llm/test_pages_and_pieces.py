@@ -4,12 +4,13 @@ from __future__ import annotations
 
 import os
 import struct
+import zlib
 
 import sentencepiece
 from pyspark.sql import functions as F
 
 from plumeline.llm.main_text import extracted_text, main_text
-from plumeline.llm.piece_tokenizer import build_tokenizer, disagreements, encoded
+from plumeline.llm.piece_tokenizer import build_tokenizer, decoded, disagreements, encoded, ids_crc32
 from plumeline.llm.url_filter import judge_urls
 
 LONG = "A sentence with some words, and more of them. " * 4
@@ -59,10 +60,24 @@ def test_pieces_match_sentencepiece(spark):
     assert disagreements(build_tokenizer(model), model, TEXTS) == []
     spark.sparkContext.addFile(MODEL)
     df = spark.createDataFrame([(i, t) for i, t in enumerate([*TEXTS, None])], "id long, text string")
-    got = {r.id: r.e for r in df.select("id", encoded(F.col("text"), os.path.basename(MODEL)).alias("e")).collect()}
+    name = os.path.basename(MODEL)
+    df = df.select("id", encoded(F.col("text"), name).alias("ids"))
+    got = {r.id: r for r in df.select("id", "ids", decoded(F.col("ids"), name).alias("text"), ids_crc32(F.col("ids")).alias("crc")).collect()}
     other = sentencepiece.SentencePieceProcessor(model_proto=model)
-    assert [got[i].n_ids for i in range(len(TEXTS))] == [len(other.encode(t)) for t in TEXTS] and got[len(TEXTS)].n_ids == 0
-    assert [got[i].round_trip for i in range(len(TEXTS))] == [other.decode(other.encode(t)) == t for t in TEXTS]
+    assert [got[i].ids for i in range(len(TEXTS))] == [other.encode(t) for t in TEXTS] and got[len(TEXTS)].ids == []
+    assert [got[i].text for i in range(len(TEXTS))] == [other.decode(other.encode(t)) for t in TEXTS] and got[len(TEXTS)].text == ""
+    assert [got[i].crc for i in range(len(TEXTS))] == [zlib.crc32(struct.pack(f"<{len(x)}I", *x)) for x in map(other.encode, TEXTS)]
+
+
+def test_stored_ids_decode_as_in_sentencepiece(spark):
+    """Lists with control and unknown ids, or cut within a character."""
+    spark.sparkContext.addFile(MODEL)
+    other = sentencepiece.SentencePieceProcessor(model_file=MODEL)
+    ids = other.encode("two words \U0001f600 x")
+    lists = [[], ids, [1, *ids, 2], [0, *ids], ids[2:], *(ids[:n] for n in range(1, len(ids))), *(ids[n:] for n in range(1, len(ids)))]
+    df = spark.createDataFrame([*enumerate(lists), (-1, None)], "id long, ids array<int>")
+    got = {r.id: r.t for r in df.select("id", decoded(F.col("ids"), os.path.basename(MODEL)).alias("t")).collect()}
+    assert got == {-1: "", **{i: other.decode(x) for i, x in enumerate(lists)}}
 
 
 def test_unigram_model_matches_sentencepiece():
