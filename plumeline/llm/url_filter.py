@@ -17,6 +17,8 @@ from plumeline.llm.shared import written
 
 #: Words that mark a host to be blocked.
 BLOCK_WORDS = ("adult", "ads", "bet", "bets", "casino", "malware", "phishing", "pills", "poker", "porn", "sex", "spam", "viagra", "warez", "xxx")
+#: Share of the corpus that each of them counts for when names are split, besides its own occurrences.
+BLOCK_WORD_SHARE = 1e-4
 LONGEST_WORD = 24
 
 
@@ -81,7 +83,9 @@ def judge_urls(urls: DataFrame, counts: DataFrame, rules: dict[str, str], url_co
     hosts = rows.groupBy("host", "_path_words").agg(F.count("*").alias("n"))
     hosts = written(hosts.withColumn("names", F.filter(F.split("host", "[^\\p{L}]+"), lambda w: F.length(w).between(1, 63))), "hosts")
     seeds = F.array(*map(F.lit, block_words))
-    counts = counts.union(counts.sparkSession.range(1).select(F.explode(seeds), F.lit(100))).groupBy("word").agg(F.sum("n").alias("n"))
+    counts = written(counts.select("word", F.col("n").cast("double").alias("n")), "word-counts")
+    extra = BLOCK_WORD_SHARE * (counts.agg(F.sum("n")).first()[0] or 1)
+    counts = counts.union(counts.sparkSession.range(1).select(F.explode(seeds), F.lit(extra))).groupBy("word").agg(F.sum("n").alias("n"))
     names = split_names(hosts.select(F.explode("names").alias("name")).distinct(), counts)
     host_words = hosts.select("host", F.explode("names").alias("name")).distinct().join(names, "name").groupBy("host").agg(F.flatten(F.collect_list("words")).alias("words"))
     tokens = hosts.join(host_words, "host", "left").withColumn("words", F.coalesce("words", F.array().cast("array<string>")))

@@ -51,6 +51,14 @@ def test_url_verdicts(spark):
     assert judge_urls(df.limit(0), counts, rules).count() == 0
 
 
+def test_verdicts_do_not_depend_on_corpus_size(spark):
+    df = spark.createDataFrame([(1, "http://betgarden.org/"), (2, "http://garden.org/"), (3, "http://bestgarden.org/")], "page_id long, url string")
+    for times in (1, 10_000):
+        words = [("be", 6000), ("t", 500), ("garden", 300), ("best", 400), ("the", 1_000_000)]
+        counts = spark.createDataFrame([(w, n * times) for w, n in words], "word string, n long")
+        assert {r.page_id: r.verdict for r in judge_urls(df, counts, {}).collect()} == {1: "block", 2: "allow", 3: "allow"}
+
+
 TEXTS = ["", " ", "two  words", " lead", "trail ", "a\tb\n\nc", "你好 \U0001f600", "▁x ▁ y", "x▁ y", "<s> </s>", "word " * 2000, "<0x41>"]
 
 
