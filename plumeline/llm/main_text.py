@@ -3,7 +3,8 @@
 All text of one root-to-leaf tag path is judged together, so a short paragraph counts as much as the long ones
 beside it. Per path, the text length and the punctuation per node are smoothed over neighbouring blocks, fused, and
 compared with the page's best path. Elements that by name or class are no article text (menus, notices, adverts,
-comments) weigh nothing.
+comments) weigh nothing. A class can also describe a wrapper around the article ("has-sidebar"), so an element that
+holds an article element, or most of the text of a page without one elsewhere, only weighs less for it.
 """
 
 from __future__ import annotations
@@ -21,47 +22,59 @@ NO_TEXT_WORDS = frozenset(
     "ad ads advert sponsor sponsored promo sidebar widget menu nav navbar navigation breadcrumb footer masthead comment disqus respond "
     "reply cookie consent notice banner popup modal newsletter subscribe share sharing social related recommended login signup toolbar pagination".split()
 )
+PAGE_PARTS = frozenset(("html", "body", "article", "main"))
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 INLINE = frozenset("a abbr b bdi bdo big cite code data del dfn em font i ins kbd mark q s samp small span strike strong sub sup time tt u var wbr img".split())
 #: Elements whose end tag may be left out, and what ends them.
 ENDED_BY = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr"}, "td": {"td", "th", "tr"}, "th": {"td", "th", "tr"}, "option": {"option"}}
 KEPT_SHARE = 0.08
+#: What text weighs for each such element around it that may be a wrapper; less than the share that is kept.
+WRAPPED_WEIGHT = 0.05
 _PUNCTUATION = re.compile(r"[.,;:!?…。，、！？]")
 _WORD = re.compile(r"[a-z]+")
 
 
 def _no_text(tag: str, attrs: list[tuple[str, str | None]]) -> bool:
-    if tag in NO_TEXT:
-        return True
-    if tag in ("html", "body", "article", "main"):
+    return tag in NO_TEXT or tag not in PAGE_PARTS and "hidden" in dict(attrs)
+
+
+def _named_no_text(tag: str, attrs: list[tuple[str, str | None]]) -> bool:
+    if tag in PAGE_PARTS:
         return False
     values = dict(attrs)
-    if "hidden" in values:
-        return True
     words = _WORD.findall(" ".join(values.get(k) or "" for k in ("class", "id", "role")).lower())
     return any(w in NO_TEXT_WORDS or any(len(x) >= 5 and w.startswith(x) for x in NO_TEXT_WORDS) for w in words)
 
 
 class _Blocks(HTMLParser):
-    """Collects a page's text blocks as (tag path, text, characters in links)."""
+    """Collects a page's text blocks as (tag path, text, characters in links, doubtful elements around it).
+
+    Doubtful elements are those whose class, id or role speaks against an article; ``doubtful`` says of each whether it
+    holds an article or main element, and ``plain_article`` whether one stands outside of them all.
+    """
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
-        self.open: list[tuple[str, bool]] = []
+        self.open: list[tuple[str, bool, bool]] = []
+        self.doubtful: list[bool] = []
+        self.around: list[int] = []
+        self.plain_article = False
         self.silent = self.links = 0
         self.parts: list[str] = []
         self.linked = 0
-        self.blocks: list[tuple[str, str, int]] = []
+        self.blocks: list[tuple[str, str, int, tuple[int, ...]]] = []
 
     def _finish(self) -> None:
         text = " ".join("".join(self.parts).split())
         if text:
-            self.blocks.append(("/".join(t for t, _ in self.open if t not in INLINE), text, self.linked))
+            self.blocks.append(("/".join(t for t, *_ in self.open if t not in INLINE), text, self.linked, tuple(self.around)))
         self.parts, self.linked = [], 0
 
     def _pop(self, to: int) -> None:
-        for tag, silent in self.open[to:]:
+        for tag, silent, doubtful in self.open[to:]:
             self.silent -= silent
+            if doubtful:
+                self.around.pop()
             self.links -= tag == "a"
         del self.open[to:]
 
@@ -83,8 +96,17 @@ class _Blocks(HTMLParser):
                 if tag in ends:
                     self._close({name}, ("ul", "ol", "dl", "table", "select"))
         if tag not in VOID:
-            silent = _no_text(tag, attrs)
-            self.open.append((tag, silent))
+            named = _named_no_text(tag, attrs)
+            silent = _no_text(tag, attrs) or named and tag in INLINE
+            doubtful = named and not silent
+            if doubtful:
+                self.around.append(len(self.doubtful))
+                self.doubtful.append(False)
+            if tag in ("article", "main"):
+                self.plain_article |= not self.around
+                for i in self.around:
+                    self.doubtful[i] = True
+            self.open.append((tag, silent, doubtful))
             self.silent += silent
             self.links += tag == "a"
 
@@ -104,14 +126,26 @@ class _Blocks(HTMLParser):
                 self.linked += len(data)
 
 
+def _weighed_blocks(page: _Blocks) -> list[tuple[tuple[str, int], str, int]]:
+    """The page's blocks as ((tag path, wrappers around it), text, characters in links), without doubtful elements
+    that hold neither an article nor most of the text."""
+    held = [0] * len(page.doubtful)
+    for _, text, _, around in page.blocks:
+        for i in around:
+            held[i] += len(text)
+    most = sum(len(text) for _, text, _, _ in page.blocks) / 2
+    wrapper = [article or n > most and not page.plain_article for article, n in zip(page.doubtful, held)]
+    return [((path, len(around)), text, linked) for path, text, linked, around in page.blocks if all(wrapper[i] for i in around)]
+
+
 def main_text(html: str) -> str:
     """The article's blocks in page order, one line each; empty if the page has none."""
     page = _Blocks()
     page.feed(html)
     page.close()
     page._finish()
-    blocks = page.blocks
-    sums: dict[str, list[float]] = {}
+    blocks = _weighed_blocks(page)
+    sums: dict[tuple[str, int], list[float]] = {}
     for path, text, linked in blocks:
         s = sums.setdefault(path, [0, 0, 0])
         s[0] += 1
@@ -119,14 +153,17 @@ def main_text(html: str) -> str:
         s[2] += len(_PUNCTUATION.findall(text)) if 2 * linked < len(text) else 0
     ratio = [(sums[p][1] / sums[p][0]) * (1 + sums[p][2] / sums[p][0]) for p, _, _ in blocks]
     for i in range(len(blocks) - 2, -1, -1):  # a heading is judged with the text it stands over
-        if re.search(r"(^|/)h[1-6]$", blocks[i][0]) and ratio[i]:
+        if re.search(r"(^|/)h[1-6]$", blocks[i][0][0]) and ratio[i]:
             ratio[i] = max(ratio[i], ratio[i + 1])
     smooth = [(ratio[max(0, i - 1)] + 2 * r + ratio[min(len(ratio) - 1, i + 1)]) / 4 for i, r in enumerate(ratio)]
-    fused: dict[str, float] = {}
+    fused: dict[tuple[str, int], float] = {}
     for (path, _, _), r, s in zip(blocks, ratio, smooth):
         fused[path] = max(fused.get(path, 0), (r + s) / 2 if r else 0)
-    least = KEPT_SHARE * max(fused.values(), default=0)
-    return "\n".join(text for path, text, _ in blocks if fused[path] > 0 and fused[path] >= least)
+    weight = {path: f * WRAPPED_WEIGHT ** path[1] for path, f in fused.items()}
+    least = KEPT_SHARE * max(weight.values(), default=0)
+    kept = {path: f for path, f in fused.items() if f > 0 and weight[path] >= least}
+    least = KEPT_SHARE * max(kept.values(), default=0)  # scraps outside a wrapper are scraps beside its article
+    return "\n".join(text for path, text, _ in blocks if kept.get(path, -1) >= least)
 
 
 def extracted_text(html: Column) -> Column:

@@ -28,6 +28,15 @@ def test_main_text():
     assert [main_text(x) for x in ("", "<", "plain words", "<nav>only</nav>", "<p>a</p" * 3)][:4] == ["", "<", "plain words", ""]
 
 
+def test_page_wide_wrappers_keep_the_article():
+    text = LONG.strip()
+    side = f'<div class="sidebar"><p>{LONG}</p></div><div class="comments"><article class="comment"><p>{LONG}</p></article></div>'
+    for name in ("has-sidebar", "no-sidebar", "with-comments"):
+        assert main_text(f'<div class="{name}"><article><p>{LONG}</p><p>{LONG}</p></article>{side}</div>') == f"{text}\n{text}"
+        assert main_text(f'<div class="{name}"><div><p>{LONG * 3}</p></div>{side}</div>') == (LONG * 3).strip()
+    assert main_text(f'<div><p>{LONG}</p></div><div class="comments">{f"<p>{LONG}</p>" * 9}</div>') == text
+
+
 def test_extracted_text_of_odd_pages(spark):
     df = spark.createDataFrame([(1, None), (2, ""), (3, "<p>" * 3000 + LONG), (4, f"<article><p>{LONG * 3000}</p></article>")], "id long, html string")
     got = {r.id: r.t for r in df.select("id", extracted_text(F.col("html")).alias("t")).collect()}
