@@ -59,6 +59,21 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root
 
 
+#: Folders that this process has named for its own outputs.
+_own_folders: set[str] = set()
+
+
 def run_folder(spark: SparkSession, label: str) -> str:
     """A fresh folder under the shared checkpoint root for one run's outputs."""
-    return os.path.join(checkpoint_root(spark), "plumeline", f"{label}-{uuid.uuid4().hex[:12]}")
+    path = os.path.join(checkpoint_root(spark), "plumeline", f"{label}-{uuid.uuid4().hex[:12]}")
+    _own_folders.add(path)
+    return path
+
+
+def drop_run_folder(spark: SparkSession, path: str) -> None:
+    """Delete an intermediate result that nothing reads any more. Only folders that ``run_folder`` named in this process can be deleted."""
+    if path not in _own_folders:
+        raise ValueError(f"{path} was not made by this run")
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)
+    _own_folders.remove(path)
