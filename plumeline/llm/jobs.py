@@ -9,13 +9,16 @@ from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 from plumeline.llm.boilerplate_lines import drop_shared_lines
 from plumeline.llm.exact_copies import exact_copies
 from plumeline.llm.jaccard_join import similar_documents
+from plumeline.llm.license_notices import license_notices
 from plumeline.llm.main_text import extracted_text
 from plumeline.llm.packing import pack_documents
 from plumeline.llm.piece_tokenizer import decoded, encoded, ids_crc32
 from plumeline.llm.pivot_search import nearest_vectors
 from plumeline.llm.repeated_passages import cut_repeated_passages
+from plumeline.llm.sphere_clusters import clustered
 from plumeline.llm.toxicity import TextClassifier, fit_classifier, toxicity_score
 from plumeline.llm.url_filter import judge_urls, word_counts
+from plumeline.llm.vector_codes import codebooks_digest, compressed
 
 #: Verdicts for hosts (with subdomains) and paths; the longest rule that fits a URL decides.
 URL_RULES = {"com/": "allow", "example.com/en/": "block", "www.example.com/en/": "allow", "net/es/": "block", "net/fr/": "block"}
@@ -103,3 +106,28 @@ def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
     """All documents as pieces of sequences of 1024 tokens."""
     packed = pack_documents(_table(spark, folder, "documents"), _tokenizer_file("byte_bpe_50k.json"))
     return packed.withColumnRenamed("id", "doc_id")
+
+
+def embedding_codes(spark: SparkSession, folder: str) -> DataFrame:
+    """Every embedding as four bytes, with the error of its code and of all codes under its label."""
+    codes, books = compressed(_table(spark, folder, "embeddings"))
+    return codes.select(
+        F.col("id").alias("vec_id"), F.lower(F.hex("code")).alias("code"), "error", "label_error", F.lit(codebooks_digest(books)).alias("codebooks_sha256")
+    )
+
+
+def document_licenses(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's licence labels: those of names that stand in it, and those of notices that it states."""
+    found = license_notices(_table(spark, folder, "documents"))
+    joined = lambda labels: F.array_join(F.array_sort(F.array_distinct(labels)), ",")
+    places, shares = F.col("names.word"), F.array_max("notices.share")
+    return found.select(
+        F.col("id").alias("doc_id"), "n_words", F.size("names").cast("long").alias("n_base"), F.array_min(places).alias("first_word"),
+        F.array_max(places).alias("last_word"), joined(F.col("names.label")).alias("base_labels"),
+        joined(F.concat("names.label", "notices.label")).alias("labels"), F.when(F.size("names") > 0, 1.0).otherwise(F.coalesce(shares, F.lit(0.0))).alias("score"),
+    )
+
+
+def embedding_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """Every embedding's cluster among eight, with the cluster's spread and a digest of its centroid."""
+    return clustered(_table(spark, folder, "embeddings")).withColumnRenamed("id", "vec_id")

@@ -7,15 +7,20 @@ from pyspark.sql import Column, DataFrame, functions as F
 from plumeline.session import run_folder
 
 
-def written(df: DataFrame, label: str) -> DataFrame:
-    """Write a result to the session's shared folder and read it back.
+def stored(df: DataFrame, label: str) -> tuple[DataFrame, str]:
+    """Write a result to the session's shared folder and read it back; also returns its folder.
 
     This cuts the lineage, so a lost executor costs one re-read, not the work before it.
     """
     spark = df.sparkSession
     path = run_folder(spark, label)
     df.write.option("compression", "zstd").parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
+    return spark.read.schema(df.schema).parquet(path), path
+
+
+def written(df: DataFrame, label: str) -> DataFrame:
+    """A result written to the session's shared folder and read back."""
+    return stored(df, label)[0]
 
 
 def small_or_shuffled(stored: DataFrame, most_rows: int = 1_000_000) -> DataFrame:
