@@ -3,8 +3,9 @@
 Two sets that reach the Jaccard threshold differ in few shingles, which bounds where their differences can lie.
 
 * **Light sets** (few shingles) enumerate every subset of the sizes that a link needs; linked sets share one.
-* **Heavy sets** are cut by shingle hash into more blocks than a linked pair has differences, so one block at
-  least is equal in both. Blocks are posted to inverted lists, and the lists are scanned for partners.
+* **Heavy sets** are cut by shingle hash into more blocks than a linked pair has differences, so several blocks
+  are equal in both. Blocks are posted to inverted lists, and the lists are scanned for partners. As linked sets share
+  several lists, each set leaves the longest ones out, which hold frequent shingles and hardly tell sets apart.
 
 The boundary is the largest size at which enumerating subsets still costs no more than posting blocks.
 
@@ -23,7 +24,7 @@ from math import comb
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import DataFrame, Window, functions as F
 
 from plumeline.llm.components import components
 from plumeline.llm.shared import chosen, small_or_shuffled, written
@@ -56,25 +57,27 @@ class Threshold:
         return 100 * inter >= self.percent * (n + m - inter)
 
 
-#: Blocks posted beyond the differences, so that blocks with next to no shingles need not be posted.
-SPARE_BLOCKS = 2
+#: Blocks beyond the differences, and one more for every so many of them: as many blocks, less those that a set leaves
+#: empty, are equal in linked sets.
+SPARE_BLOCKS, BLOCKS_PER_SPARE = 4, 4
 _CLASS_GROWTH = 1.4
 
 
 @lru_cache
-def _size_classes(percent: int) -> tuple[np.ndarray, np.ndarray]:
-    """Lower bounds of the size classes, and the number of blocks that sets of each class are cut into."""
+def _size_classes(percent: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Lower bounds of the size classes, the blocks that sets of each class are cut into, and how many linked sets share."""
     t, low = Threshold(percent), [1]
     while low[-1] < 2**40:
         low.append(max(low[-1] + 1, int(low[-1] * _CLASS_GROWTH)))
-    blocks = [t.differences(hi - 1, t.largest_partner(hi - 1)) + 1 + SPARE_BLOCKS for hi in low[1:]]
-    return np.array(low[:-1]), np.array(blocks)
+    differences = np.array([t.differences(hi - 1, t.largest_partner(hi - 1)) for hi in low[1:]])
+    shared = SPARE_BLOCKS + differences // BLOCKS_PER_SPARE
+    return np.array(low[:-1]), differences + shared, shared
 
 
 @lru_cache
 def light_limit(percent: int) -> int:
     """The largest set whose subsets are no more than the blocks it would post and later compare."""
-    t, (low, blocks), n = Threshold(percent), _size_classes(percent), 0
+    t, (low, blocks, _), n = Threshold(percent), _size_classes(percent), 0
     while n < 64:
         size = n + 1
         subsets = sum(comb(size, k) for k in t.subset_sizes(size))
@@ -95,33 +98,35 @@ def _subset_keys(s: np.ndarray, sizes: range) -> np.ndarray:
     return np.concatenate(keys)
 
 
-def _block_keys(s: np.ndarray, size_class: int, percent: int) -> np.ndarray:
-    """Keys of the set's blocks in one size class; ``s`` is sorted."""
-    low, blocks = (int(x[size_class]) for x in _size_classes(percent))
-    n_blocks, least = blocks, 2 if low >= 6 * blocks else 1
+def _block_keys(s: np.ndarray, size_class: int, percent: int) -> tuple[int, np.ndarray]:
+    """Keys of a sorted set's blocks in one size class, and how many of them a linked set has at least."""
+    _, n_blocks, shared = (int(x[size_class]) for x in _size_classes(percent))
     block = ((s >> _U(32)) * _U(n_blocks) >> _U(32)).astype(np.int64)
     start = np.flatnonzero(np.r_[True, block[1:] != block[:-1]])
-    count = np.diff(np.r_[start, len(s)])
-    key = mix(np.add.reduceat(s, start) + mix(block[start].astype(_U) + _U(size_class << 40)))
-    thin = count < least
-    # Of two linked sets' equal blocks, one at least has more shingles unless too many are thin in both.
-    return key[~thin] if n_blocks - len(start) + thin.sum() <= SPARE_BLOCKS else np.r_[
-        key, mix(np.setdiff1d(np.arange(n_blocks), block[start]).astype(_U) + _U((size_class << 40) + (1 << 39)))
-    ]
+    keys = mix(np.add.reduceat(s, start) + mix(block[start].astype(_U) + _U(size_class << 40)))
+    empty = n_blocks - len(start)
+    if empty < shared:
+        return shared - empty, keys
+    # Empty blocks may be all that a set shares, so they are posted as well; only sets like this one do so.
+    blank = np.setdiff1d(np.arange(n_blocks), block[start]).astype(_U)
+    return 1, np.r_[keys, mix(blank + _U((size_class << 40) + (1 << 39)))]
 
 
-def signature(s: np.ndarray, percent: int) -> np.ndarray:
-    """The lists a sorted set of shingle hashes is posted to. Linked sets share one at least."""
+def signature(s: np.ndarray, percent: int) -> list[tuple[int, np.ndarray]]:
+    """The lists a sorted set of shingle hashes is posted to, in groups with the number of lists that a partner shares.
+
+    Linked sets have a group in common, and share as many of its lists as both ask for.
+    """
     t, n, low = Threshold(percent), len(s), _size_classes(percent)[0]
-    limit, keys = light_limit(percent), []
+    limit, groups = light_limit(percent), []
     if n <= limit:
-        keys.append(_subset_keys(s, t.subset_sizes(n)))
+        groups.append((1, np.unique(_subset_keys(s, t.subset_sizes(n)))))
     if t.largest_partner(n) > limit:
         c = int(np.searchsorted(low, n, side="right")) - 1
-        keys.append(_block_keys(s, c, percent))
+        groups.append(_block_keys(s, c, percent))
         if c and t.largest_partner(int(low[c]) - 1) >= n:
-            keys.append(_block_keys(s, c - 1, percent))
-    return np.unique(np.concatenate(keys))
+            groups.append(_block_keys(s, c - 1, percent))
+    return groups
 
 
 def shingle_sets(texts: pa.Array, words: int) -> Iterator[tuple[int, np.ndarray]]:
@@ -149,17 +154,21 @@ def _bitmap(s: np.ndarray) -> bytes:
 def _signatures(words: int, percent: int) -> Callable:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            n, digest, bits, keys = [], [], [], []
+            n, digest, bits, groups = [], [], [], []
             for _, s in shingle_sets(batch["text"], words):
                 n.append(len(s))
                 digest.append(set_node(s))
                 bits.append(_bitmap(s) if len(s) else b"")
-                keys.append(signature(s, percent) if len(s) else s)
+                groups.append(signature(s, percent) if len(s) else [])
             if n:
+                flat = [group for own in groups for group in own]
+                keys = list_array(as_long(np.concatenate([s[:0], *(k for _, k in flat)])), np.array([len(k) for _, k in flat], dtype=np.int64))
+                flat = pa.StructArray.from_arrays([pa.array([need for need, _ in flat], pa.int32()), keys], ["need", "keys"])
+                ends = np.cumsum([0, *map(len, groups)])
                 yield pa.record_batch({
-                    "id": batch["id"], "n": pa.array(n, pa.int64()), "node": pa.array(digest, pa.int64()),
+                    "id": batch["id"], "row": batch["row"], "n": pa.array(n, pa.int64()), "node": pa.array(digest, pa.int64()),
                     "bits": pa.array(bits, pa.binary()),
-                    "keys": list_array(as_long(np.concatenate(keys)), np.array([len(k) for k in keys])),
+                    "groups": pa.ListArray.from_arrays(pa.array(ends, pa.int32()), flat),
                 })
 
     return run
@@ -196,6 +205,18 @@ def _slices(rows: DataFrame, members: DataFrame, most_shingles: int, most_sets:
     )
 
 
+def _rarest(lists: DataFrame) -> DataFrame:
+    """Drop the longest lists of every set, one fewer than a linked set shares.
+
+    All sets order lists alike, so linked sets keep one in common. Sets that only have frequent shingles in common
+    mostly don't, and sets on too few lists are on none at all.
+    """
+    length = lists.groupBy("key").agg(F.count("*").alias("length")).where("length > 1")
+    own = Window.partitionBy("node", "part")
+    ranked = lists.join(length, "key").withColumns({"rank": F.row_number().over(own.orderBy("length", "key")), "all": F.count("*").over(own)})
+    return ranked.where("rank <= all - need + 1").select("node", "key")
+
+
 def _refine(percent: int) -> Callable:
     t = Threshold(percent)
 
@@ -225,9 +246,7 @@ def _compare(words: int, percent: int) -> Callable:
     def run(group: pa.Table) -> pa.Table:
         node, mine, copies = (group[c].to_numpy() for c in ("node", "mine", "copies"))
         sets = [s for _, s in shingle_sets(group["text"], words)]
-        # Rows that repeat an id can bring another text, or the same one again.
-        own = np.flatnonzero(np.array([set_node(s) for s in sets]) == node)
-        own = own[np.unique(node[own], return_index=True)[1]]
+        own = np.unique(node, return_index=True)[1]  # repeated rows bring the same text again
         node, mine, copies, sets = node[own], mine[own], copies[own], [sets[i] for i in own]
         n = np.array([len(s) for s in sets])
         split = group["i"][0] != group["j"][0]
@@ -272,29 +291,32 @@ def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     """
     if percent * _CLASS_GROWTH < 100:
         raise ValueError("size classes only meet their neighbours: percent must be 72 or more")
-    rows = chosen(docs, id=id_col, text=text_col)
-    schema = f"id {dict(rows.dtypes)['id']}, n long, node long, bits binary, keys array<long>"
+    rows = chosen(docs, id=id_col, text=text_col).withColumn("row", F.xxhash64("id", "text"))
+    schema = f"id {dict(rows.dtypes)['id']}, row long, n long, node long, bits binary, groups array<struct<need: int, keys: array<long>>>"
     sets = written(rows.mapInArrow(_signatures(words, percent), schema), "shingle-sets")
-    classes = sets.where("n > 0").groupBy("node").agg(F.min("id").alias("id"), F.max("n").alias("n"), F.count("*").alias("copies"))
+    classes = sets.where("n > 0").groupBy("node").agg(
+        F.min("id").alias("id"), F.min("row").alias("row"), F.max("n").alias("n"), F.count("*").alias("copies")
+    )
 
     # Nearly all keys are posted once; counting them alone keeps the rest of the work small.
-    posted = sets.where("n > 0").select("node", F.explode("keys").alias("key"))
+    posted = sets.where("n > 0").select("node", F.posexplode("groups").alias("part", "lists")).select("node", "part", "lists.need", F.explode("lists.keys").alias("key"))
     repeated = posted.groupBy("key").agg(F.count("*").alias("n")).where("n > 1").select("key")
     lists = written(posted.join(small_or_shuffled(written(repeated, "repeated-keys")), "key").distinct(), "lists")
+    lists = written(_rarest(lists), "rare-lists")
     met = lists.join(lists.groupBy("key").agg(F.min("node").alias("first")), "key").where("node != first").select(
         F.col("node").alias("a"), F.col("first").alias("b")
     )
     clusters = written(components(met), "clusters")
 
     members = clusters.withColumnRenamed("root", "cluster").join(classes, "node")
-    thin = members.join(sets.select("node", "id", "bits"), ["node", "id"]).select("cluster", "node", "n", "bits")
+    thin = members.join(sets.select("node", "row", "bits"), ["node", "row"]).select("cluster", "node", "n", "bits")
     thin = _slices(thin, members, 2**62, SLICE_SETS)
     near = thin.groupBy("cluster", "i", "j").applyInArrow(_refine(percent), "a long, b long")
     clusters = written(components(near.where("a != b")), "clusters")
 
     members = clusters.withColumnRenamed("root", "cluster").join(classes, "node")
-    members = written(members.select("id", "node", "cluster", "n", "copies"), "members")
-    full = _slices(rows.join(small_or_shuffled(members), "id"), members, SLICE_SHINGLES, SLICE_SETS)
+    members = written(members.select("row", "node", "cluster", "n", "copies"), "members")
+    full = _slices(rows.select("row", "text").join(small_or_shuffled(members), "row"), members, SLICE_SHINGLES, SLICE_SETS)
     compared = full.groupBy("cluster", "i", "j").applyInArrow(_compare(words, percent), "a long, b long, links long")
     compared = written(compared, "compared")
     joined = components(compared.select("a", "b"))

@@ -76,17 +76,18 @@ def test_linked_sets_share_a_list():
                 gained = rng.integers(0, t.largest_partner(n) - n + 1)
                 b = np.r_[a[lost:], rng.integers(1, 2**63, gained).astype(np.uint64)]
                 if len(b) and t.linked(n - lost, n, len(b)):
-                    assert np.intersect1d(signature(np.sort(a), percent), signature(np.sort(b), percent)).size
+                    groups = [(max(i, j), np.intersect1d(x, y).size) for i, x in signature(np.sort(a), percent) for j, y in signature(np.sort(b), percent)]
+                    assert any(shared >= needed for needed, shared in groups)
     assert light_limit(90) >= 10
 
 
 def test_repeated_rows_and_ids(spark):
     text = " ".join(map(str, range(40)))
-    rows = [(7, text), (7, text), (7, "another text under this number"), (2, text + " more"), (None, text), (None, None)]
+    rows = [(7, text), (7, text), (7, "another text under this number"), (2, text + " more"), (None, text), (None, text + " other"), (None, None)]
     df = spark.createDataFrame(rows, "doc_id long, text string")
     got = similar_documents(df, words=3, percent=90).select("id", "n_shingles", "component_id").collect()
     assert sorted(map(tuple, got), key=str) == sorted(
-        [(7, 38, 2), (7, 38, 2), (7, 3, 7), (2, 39, 2), (None, 38, 2), (None, 0, None)], key=str
+        [(7, 38, 2), (7, 38, 2), (7, 3, 7), (2, 39, 2), (None, 38, 2), (None, 39, 2), (None, 0, None)], key=str
     )
 
 
