@@ -12,6 +12,7 @@ from plumeline.llm.jaccard_join import similar_documents
 from plumeline.llm.jobs import fitted_toxicity
 from plumeline.llm.packing import pack_documents
 from plumeline.llm.repeated_passages import cut_repeated_passages
+from plumeline.llm.shared import fresh
 from plumeline.llm.toxicity import language_threshold, toxicity_score
 from plumeline.session import run_folder
 
@@ -33,10 +34,17 @@ def line_dedup(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep the document with the smallest id of every group linked by five-word shingles at a similarity of 0.8."""
-    groups = similar_documents(docs, words=5, percent=80)
-    dropped = groups.where("id != component_id").select(F.col("id").alias("doc_id")).distinct()
-    return docs.join(dropped, "doc_id", "left_anti").select(docs.columns)
+    """Keep one document, with the smallest id, of every group linked by five-word shingles at a similarity of 0.8.
+
+    ``docs`` must be read from Parquet: rows are told apart by their place in the files. So ids can be null or repeated,
+    exactly one of repeated rows stays, and documents without words all stay.
+    """
+    place, number = fresh("_file", docs), fresh("_row", docs)
+    placed = docs.withColumns({place: F.col("_metadata.file_name"), number: F.col("_metadata.row_index")})
+    key = fresh("_key", placed)
+    groups = similar_documents(placed.withColumn(key, F.struct(F.col("doc_id").alias("id"), place, number)), id_col=key, words=5, percent=80)
+    dropped = groups.where("not id <=> component_id").select(f"id.{place}", f"id.{number}")
+    return placed.join(dropped, [place, number], "left_anti").select(docs.columns)
 
 
 def repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
