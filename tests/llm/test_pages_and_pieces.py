@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import struct
+import time
 import zlib
 
 import sentencepiece
@@ -37,6 +38,23 @@ def test_page_wide_wrappers_keep_the_article():
     assert main_text(f'<div><p>{LONG}</p></div><div class="comments">{f"<p>{LONG}</p>" * 9}</div>') == text
 
 
+def test_marked_sections_are_comments():
+    assert main_text("<p>One <![if IE]>two<![endif]> three.</p>") == "One two three."
+    assert main_text("<p>One.</p><![broken") == "One."
+
+
+def test_words_of_a_sentence_stay_whatever_they_are_called():
+    kept = '<p>It trades at <span class="share-price">42 euros</span> today.</p><p><a href="/x">A sentence that is one link.</a></p>'
+    assert main_text(f"<article>{kept}</article>") == "It trades at 42 euros today.\nA sentence that is one link."
+
+
+def test_time_grows_with_the_page_not_with_its_depth():
+    for opened in ("<div>", '<div class="sidebar">', "<article>"):
+        start = time.process_time()
+        assert main_text(f"{opened}word, " * 8000 + "</b>")
+        assert time.process_time() - start < 2
+
+
 def test_extracted_text_of_odd_pages(spark):
     df = spark.createDataFrame([(1, None), (2, ""), (3, "<p>" * 3000 + LONG), (4, f"<article><p>{LONG * 3000}</p></article>")], "id long, html string")
     got = {r.id: r.t for r in df.select("id", extracted_text(F.col("html")).alias("t")).collect()}
