@@ -24,6 +24,7 @@ from plumeline.llm.tokens import ids_by_unit
 MARK = "▁"
 UNIGRAM, BPE = 1, 2
 NORMAL, UNKNOWN, CONTROL, USER_DEFINED, BYTE = 1, 2, 3, 4, 6
+ENCODED_AT_ONCE = 1000
 
 
 def _varint(data: bytes, at: int) -> tuple[int, int]:
@@ -127,7 +128,8 @@ def encoded(text: Column, model_name: str) -> Column:
         tokenizer, words_alone, known = _loaded(model_name)
 
         def encode(new: list[str]) -> list[tuple[bytes, bool]]:
-            return [(np.array(e.ids, dtype="<u4").tobytes(), True) for e in tokenizer.encode_batch_fast(new, add_special_tokens=False)]
+            some = (new[a : a + ENCODED_AT_ONCE] for a in range(0, len(new), ENCODED_AT_ONCE))
+            return [(np.array(e.ids, dtype="<u4").tobytes(), True) for units in some for e in tokenizer.encode_batch_fast(units, add_special_tokens=False)]
 
         ids, n = [np.zeros(0, dtype=np.int32)], [np.zeros(1, dtype=np.int64)]
         for _, found, first, _ in ids_by_unit(texts, _spaced_words if words_alone else _whole_texts, encode, known, words_alone):

@@ -22,7 +22,8 @@ Encoded = tuple[int, np.ndarray, np.ndarray, np.ndarray]
 Opens = Callable[[np.ndarray, np.ndarray], np.ndarray]
 Encode = Callable[[list[str]], list[tuple[bytes, bool]]]
 
-REMEMBERED_UNITS = 250_000
+#: Together with the tokenizer, these bound the memory of a Python worker; several run beside each other on a machine.
+REMEMBERED_UNITS, BLOCK_BYTES = 60_000, 1 << 18
 
 
 @lru_cache
@@ -60,7 +61,7 @@ def ids_by_unit(texts: pa.Array, opens: Opens, encode: Encode, known: dict, spac
     decode to the unit, and ``known`` keeps results between calls. With ``spaced``, the encoder puts a space before
     what it is given, so units within a text come without theirs.
     """
-    for row, rows, data, offsets in blocks(texts):
+    for row, rows, data, offsets in blocks(texts, BLOCK_BYTES):
         start = opens(data, offsets)
         units = Words(data, start, np.r_[start[1:], len(data)][: len(start)], np.searchsorted(start, offsets), hash_sums(data))
         keys, inner = units.hashes(), np.zeros(len(start), dtype=np.uint64)
