@@ -301,7 +301,7 @@ def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     # Nearly all keys are posted once; counting them alone keeps the rest of the work small.
     posted = sets.where("n > 0").select("node", F.posexplode("groups").alias("part", "lists")).select("node", "part", "lists.need", F.explode("lists.keys").alias("key"))
     repeated = posted.groupBy("key").agg(F.count("*").alias("n")).where("n > 1").select("key")
-    lists = written(posted.join(small_or_shuffled(written(repeated, "repeated-keys")), "key").distinct(), "lists")
+    lists = written(posted.join(repeated, "key").distinct(), "lists")
     lists = written(_rarest(lists), "rare-lists")
     met = lists.join(lists.groupBy("key").agg(F.min("node").alias("first")), "key").where("node != first").select(
         F.col("node").alias("a"), F.col("first").alias("b")

@@ -24,7 +24,9 @@ from plumeline.llm.tokens import ids_by_unit
 MARK = "▁"
 UNIGRAM, BPE = 1, 2
 NORMAL, UNKNOWN, CONTROL, USER_DEFINED, BYTE = 1, 2, 3, 4, 6
-ENCODED_AT_ONCE = 1000
+#: Units encoded at once and remembered, and bytes of text in a block. The library's tokenizer is large itself, and several
+#: Python workers run beside each other on a machine.
+ENCODED_AT_ONCE, REMEMBERED, BLOCK_BYTES = 1000, 60_000, 1 << 18
 
 
 def _varint(data: bytes, at: int) -> tuple[int, int]:
@@ -132,7 +134,7 @@ def encoded(text: Column, model_name: str) -> Column:
             return [(np.array(e.ids, dtype="<u4").tobytes(), True) for units in some for e in tokenizer.encode_batch_fast(units, add_special_tokens=False)]
 
         ids, n = [np.zeros(0, dtype=np.int32)], [np.zeros(1, dtype=np.int64)]
-        for _, found, first, _ in ids_by_unit(texts, _spaced_words if words_alone else _whole_texts, encode, known, words_alone):
+        for _, found, first, _ in ids_by_unit(texts, _spaced_words if words_alone else _whole_texts, encode, known, words_alone, REMEMBERED, BLOCK_BYTES):
             ids.append(found.astype(np.int32))
             n.append(np.diff(first))
         return pa.ListArray.from_arrays(pa.array(np.cumsum(np.concatenate(n)), pa.int32()), pa.array(np.concatenate(ids)))

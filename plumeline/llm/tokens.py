@@ -15,15 +15,14 @@ import numpy as np
 import pyarrow as pa
 from tokenizers import Tokenizer
 
-from plumeline.llm.words import Words, blocks, hash_sums
+from plumeline.llm.words import BLOCK_BYTES, Words, blocks, hash_sums
 
 #: First row of a block, its ids, where each text's ids start (and the end), and whether each text decodes to itself.
 Encoded = tuple[int, np.ndarray, np.ndarray, np.ndarray]
 Opens = Callable[[np.ndarray, np.ndarray], np.ndarray]
 Encode = Callable[[list[str]], list[tuple[bytes, bool]]]
 
-#: Together with the tokenizer, these bound the memory of a Python worker; several run beside each other on a machine.
-REMEMBERED_UNITS, BLOCK_BYTES = 60_000, 1 << 18
+REMEMBERED_UNITS = 250_000
 
 
 @lru_cache
@@ -54,14 +53,16 @@ def _units(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     return np.flatnonzero(opens)
 
 
-def ids_by_unit(texts: pa.Array, opens: Opens, encode: Encode, known: dict, spaced: bool = False) -> Iterator[Encoded]:
+def ids_by_unit(
+    texts: pa.Array, opens: Opens, encode: Encode, known: dict, spaced: bool = False, remembered: int = REMEMBERED_UNITS, block_bytes: int = BLOCK_BYTES
+) -> Iterator[Encoded]:
     """Encode a string column unit by unit, each distinct unit once.
 
     ``opens`` finds where units start, ``encode`` returns for new units their ids (as bytes) and whether these
-    decode to the unit, and ``known`` keeps results between calls. With ``spaced``, the encoder puts a space before
+    decode to the unit, and ``known`` keeps results between calls, ``remembered`` at most. With ``spaced``, the encoder puts a space before
     what it is given, so units within a text come without theirs.
     """
-    for row, rows, data, offsets in blocks(texts, BLOCK_BYTES):
+    for row, rows, data, offsets in blocks(texts, block_bytes):
         start = opens(data, offsets)
         units = Words(data, start, np.r_[start[1:], len(data)][: len(start)], np.searchsorted(start, offsets), hash_sums(data))
         keys, inner = units.hashes(), np.zeros(len(start), dtype=np.uint64)
@@ -76,7 +77,7 @@ def ids_by_unit(texts: pa.Array, opens: Opens, encode: Encode, known: dict, spac
         found = dict(zip(new, encode([raw[a:b].decode() for a, b in spans])))
         codes = [found[i] if i in found else known[key] for i, key in enumerate(keys)]
         for i, code in found.items():
-            if len(known) < REMEMBERED_UNITS and len(code[0]) < 256:
+            if len(known) < remembered and len(code[0]) < 256:
                 known[keys[i]] = code
         flat = np.frombuffer(b"".join(c for c, _ in codes), dtype=np.uint32)
         size = np.fromiter((len(c) for c, _ in codes), dtype=np.int64, count=len(codes)) // 4
