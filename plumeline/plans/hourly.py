@@ -12,7 +12,7 @@ from plumeline.operators import hourly as H
 from plumeline.operators.fetch import active_sensors
 from plumeline.plans.fleet import DEFAULT, tables
 from plumeline.session import run_folder
-from plumeline.sources.store import read_store, rebuild_table
+from plumeline.sources.store import read_store, replace_days
 
 log = logging.getLogger(__name__)
 
@@ -39,7 +39,7 @@ def report_statuses(hourly: DataFrame) -> None:
 def build_hourly_table(spark: SparkSession, readings: DataFrame, path: str, cfg: RunConfig = DEFAULT) -> DataFrame:
     """Replace the hourly table at ``path``, partitioned by UTC day, report its statuses and return what was written."""
     rows = H.hourly_qc(readings, cfg)
-    rebuild_table(rows, path, time_col="hour_utc", sort=("sn", "hour_utc"))
+    replace_days(spark, rows, path, time_col="hour_utc", whole=True)
     written = read_store(spark, path, rows.schema)
     report_statuses(written)
     return written

@@ -7,11 +7,13 @@ nothing but ``ingested_at``.
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 import warnings
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from plumeline.config import RunConfig
 from plumeline.operators import archive as A
@@ -24,9 +26,9 @@ from plumeline.plans.exports import publish
 from plumeline.plans.fleet import DEFAULT, tables
 from plumeline.plans.hourly import report_statuses
 from plumeline.plans.ingest import run_ingest, run_ingest_wind, seed_store
-from plumeline.schemas import CALIBRATED_HOURLY_COLUMNS, MINUTE_SCHEMA, WIND_SCHEMA
+from plumeline.schemas import CALIBRATED_HOURLY_COLUMNS, CALIBRATED_HOURLY_SCHEMA, MINUTE_SCHEMA, WIND_SCHEMA
 from plumeline.session import run_folder
-from plumeline.sources.store import read_store, rebuild_table, write_days
+from plumeline.sources.store import current_commit, day_versions, read_store, replace_days, write_days
 from plumeline.sources.tables import FleetTables
 
 SUMMARY = "health string, rows long, failures long, n_hours long, n_pm25_cal long, n_o3_cal long, " \
@@ -55,8 +57,27 @@ def restore_if_empty(spark: SparkSession, paths: RunPaths, cfg: RunConfig = DEFA
     if store.limit(1).count() > 0:
         return 0
     archive = read_store(spark, paths.archive, MINUTE_SCHEMA, skip_unreadable=True)
-    write_days(restore(store, archive, cfg.as_of), paths.store)
-    return read_store(spark, paths.store, MINUTE_SCHEMA).count()
+    return replace_days(spark, restore(store, archive, cfg.as_of), paths.store).count()
+
+
+def update_hourly(spark: SparkSession, curve_sheet: DataFrame, paths: RunPaths, cfg: RunConfig = DEFAULT) -> list[dt.date]:
+    """Label and calibrate the days whose minutes changed since the hourly table was last written; returns these days.
+
+    The table's commit notes which version of each day's minutes it was made from, with a digest of the curve sheet and the
+    rules applied. So a run that was cut off is made up for by the next, and a new sheet or rule rebuilds the whole table.
+    An hour's label and values depend on no other day, so the result equals a full rebuild.
+    """
+    minutes = day_versions(spark, paths.store)
+    sheet = curve_sheet.agg(F.sum(F.xxhash64(*curve_sheet.columns).cast("decimal(38,0)"))).first()[0]
+    rules = f"{sheet} {cfg.thermal_c} {cfg.min_obs} {cfg.excluded} {cfg.force_pool} {cfg.pool_id}"
+    before = current_commit(spark, paths.hourly).note
+    whole = before.get("rules") != rules
+    known = {} if whole else before["minutes"]
+    changed = sorted(dt.date.fromisoformat(d) for d, v in minutes.items() if known.get(d) != v)
+    if changed or whole:
+        rows = calibrate_hourly(hourly_qc(read_store(spark, paths.store, MINUTE_SCHEMA, changed), cfg), curve_sheet, cfg)
+        replace_days(spark, rows, paths.hourly, time_col="hour_utc", whole=whole, note={"rules": rules, "minutes": minutes})
+    return changed
 
 
 def refresh(spark: SparkSession, t: FleetTables, paths: RunPaths, archived: DataFrame | None = None,
@@ -79,9 +100,8 @@ def refresh(spark: SparkSession, t: FleetTables, paths: RunPaths, archived: Data
                                                 "days_replaced", "days_skipped", "feed_rows")}}
     run_ingest_wind(spark, t, paths.wind, cfg)
     readings = read_store(spark, paths.store, MINUTE_SCHEMA)
-    calibrated = calibrate_hourly(hourly_qc(readings, cfg), load_curves(t.curve_rows), cfg)
-    rebuild_table(calibrated, paths.hourly, time_col="hour_utc", sort=("sn", "hour_utc"))
-    hourly = read_store(spark, paths.hourly, calibrated.schema).select(*CALIBRATED_HOURLY_COLUMNS)
+    update_hourly(spark, load_curves(t.curve_rows), paths, cfg)
+    hourly = read_store(spark, paths.hourly, CALIBRATED_HOURLY_SCHEMA).select(*CALIBRATED_HOURLY_COLUMNS)
     report_statuses(hourly)
     cov = report_coverage(hourly)
     if archived is None:

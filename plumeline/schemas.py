@@ -97,3 +97,4 @@ LABELLED_HOURLY_SCHEMA = T.StructType([
     T.StructField(c, {"sn": S, "hour_utc": TS, "n_obs": L, "n_pm25": L, "pm_status": S, "hour_complete": B}.get(c, D))
     for c in LABELLED_HOURLY_COLUMNS
 ])
+CALIBRATED_HOURLY_SCHEMA = T.StructType([*LABELLED_HOURLY_SCHEMA.fields, T.StructField("pm25_cal", D), T.StructField("o3_cal", D)])

@@ -38,7 +38,7 @@ from plumeline.schemas import (
 from plumeline.sources.landing import decode_readings, parse_wind, rejects_of
 from plumeline.session import checkpoint_root
 from plumeline.sources.store import (
-    days_of, finish_replacement, latest_version, read_store, replace_days, write_days, write_version,
+    days_of, latest_version, read_store, replace_days, write_days, write_version,
 )
 
 VERSION = T.DecimalType(38, 0)
@@ -105,7 +105,6 @@ class _MinuteIncrement:
         if not touched:
             return
         landed = landed_state(rows, cfg.as_of, MINUTE_COLUMNS)
-        finish_replacement(spark, paths.store)
         old = read_state(spark, paths.store, MINUTE_SCHEMA, touched)
         merged = merge_states(old.unionByName(landed), MEASUREMENTS, COORDINATES, MINUTE_COLUMNS, keep_versions=True)
         day_rows = replace_days(spark, merged, paths.store).select(*MINUTE_COLUMNS)
@@ -128,7 +127,6 @@ class _WindIncrement:
         if not touched:
             return
         landed = landed_state(rows, cfg.as_of, WIND_COLUMNS)
-        finish_replacement(spark, paths.store)
         old = read_state(spark, paths.store, WIND_SCHEMA, touched)
         merged = merge_states(old.unionByName(landed), ("ws", "wd"), (), WIND_COLUMNS, keep_versions=True)
         replace_days(spark, merged, paths.store)
