@@ -55,6 +55,8 @@ class IngestResult:
     touched_days: list[dt.date]
     #: Distinct ``sn`` and ``day`` of the merged rows; None if nothing was merged.
     sensor_days: DataFrame | None = None
+    #: Per requested sensor-day, rows merged and keys that the store lacked or had (:func:`request_account`).
+    requests: DataFrame | None = None
 
 
 def parse_readings(spark: SparkSession, folder: str) -> DataFrame:
@@ -122,8 +124,20 @@ def rejected_path(store_path: str) -> str:
     return f"{store_path.rstrip('/')}.rejected"
 
 
+def request_account(batch: DataFrame, store: DataFrame) -> DataFrame:
+    """What each requested sensor-day brought: ``n_rows``, and its distinct keys by whether ``store`` has them.
+
+    Columns ``sn`` and ``day`` are those asked for; records can name another sensor or day.
+    """
+    request = [F.col("requested_sn").alias("sn"), F.col("requested_day").alias("day")]
+    keys = batch.groupBy("requested_sn", "requested_day", F.col("sn").alias("_sn"), "timestamp").agg(F.count_distinct("pull_id", "pos").alias("n"))
+    known = store.select(F.col("sn").alias("_sn"), "timestamp", F.lit(1).alias("known"))
+    return keys.join(known, ["_sn", "timestamp"], "left").groupBy(*request).agg(
+        F.sum("n").alias("n_rows"), F.count_if(F.col("known").isNull()).alias("n_new"), F.count("known").alias("n_known"))
+
+
 def run_ingest(spark: SparkSession, t: FleetTables | Fetched, store_path: str, cfg: RunConfig = DEFAULT,
-               on_failed: str = "raise") -> IngestResult:
+               on_failed: str = "raise", with_requests: bool = False) -> IngestResult:
     """The scheduled ingest into the day-partitioned store at ``store_path``.
 
     The window's records are decoded once (a reliable checkpoint in the shared
@@ -131,7 +145,7 @@ def run_ingest(spark: SparkSession, t: FleetTables | Fetched, store_path: str, c
     timestamp are added, with the run's time, to ``<store_path>.rejected``. A failed
     run raises :class:`IngestFailed` (or, with ``on_failed="skip"``, leaves
     the store unchanged); a degraded run warns. Only the touched days of the
-    store are read and rewritten.
+    store are read and rewritten. ``with_requests`` adds the account of each requested sensor-day.
     """
     checkpoint_root(spark)
     decoded = in_window(LD.decode_readings(t.reading_pulls), cfg).checkpoint(eager=True)
@@ -150,20 +164,29 @@ def run_ingest(spark: SparkSession, t: FleetTables | Fetched, store_path: str, c
                       stacklevel=2)
     touched = days_of(batch)
     old = read_store(spark, store_path, MINUTE_SCHEMA, touched)
+    requests = request_account(batch, old).checkpoint(eager=True) if with_requests else None
     replace_days(spark, upsert_readings(old, batch, cfg.as_of), store_path)
-    return IngestResult(health, touched, batch.select("sn", utc_day("timestamp").alias("day")).distinct())
+    return IngestResult(health, touched, batch.select("sn", utc_day("timestamp").alias("day")).distinct(), requests)
 
 
 def fetch_and_ingest(spark: SparkSession, roster: DataFrame, fetch: FetchFn, landing: str, store_path: str,
-                     cfg: RunConfig = DEFAULT, **fetching) -> IngestResult:
+                     cfg: RunConfig = DEFAULT, requests: DataFrame | None = None, **fetching) -> IngestResult:
     """Fetch every active sensor-day of the re-pull window, land the answers under ``landing`` and ingest them.
 
     ``fetch(sn, day, endpoint)`` returns a payload as JSON text; ``fetching`` passes retries, waits and concurrency
-    to :func:`plumeline.sources.fetch.fetch_sensor_days`. A run without any answer raises :class:`IngestFailed`.
+    to :func:`plumeline.sources.fetch.fetch_sensor_days`. ``requests`` can replace the window's grid by one with further
+    columns for ``fetch``. A run without any rows but with failures raises :class:`IngestFailed`.
+
+    The result's ``requests`` have one row per sensor-day: ``attempts``, ``ok``, ``last_error``, ``n_records`` received, ``n_rows`` with a valid
+    time, and how many of their distinct keys were new to the store (``n_new``) or known (``n_known``).
     """
-    fetched = fetch_sensor_days(FE.sensor_day_grid(roster, cfg), fetch, **fetching)
-    attempts, pulls = land_fetches(spark, fetched, landing)
-    return run_ingest(spark, Fetched(roster, attempts, pulls), store_path, cfg)
+    grid = FE.sensor_day_grid(roster, cfg) if requests is None else requests
+    attempts, pulls = land_fetches(spark, fetch_sensor_days(grid, fetch, **fetching), landing)
+    result = run_ingest(spark, Fetched(roster, attempts, pulls), store_path, cfg, with_requests=True)
+    counts = [F.coalesce(F.col(c), F.lit(0).cast("long")).alias(c) for c in ("n_rows", "n_new", "n_known")]
+    result.requests = FE.fetch_outcomes(attempts).join(result.requests, ["sn", "day"], "left").select(
+        "sn", "day", "attempts", "ok", "last_error", "n_records", *counts)
+    return result
 
 
 def run_ingest_wind(spark: SparkSession, t: FleetTables, store_path: str, cfg: RunConfig = DEFAULT) -> Row:

@@ -7,7 +7,7 @@ import json
 import tempfile
 
 from plumeline.operators.fetch import fetch_outcomes
-from plumeline.sources.fetch import fetch_sensor_days, land_fetches
+from plumeline.sources.fetch import fetch_sensor_days, land_fetches, quarantined_payloads
 from plumeline.sources.landing import parse_readings
 
 DAY = dt.date(2025, 5, 30)
@@ -45,3 +45,21 @@ def test_fetch_and_land(spark):
     parsed = parse_readings(pulls).collect()
     assert len(parsed) == 6 and {r.sn for r in parsed} == {"OK", "FLAKY"}
     assert attempts.select("pull_id").distinct().count() == attempts.count()
+
+
+def test_cut_off_payloads_are_retried_and_kept(spark, tmp_path):
+    whole = json.dumps([{"sn": "S", "timestamp": "2025-05-30T00:00:00Z"}] * 3)
+
+    def vendor(sn, day, endpoint, answers):  # made up: each sensor's answers in order, some cut off
+        return answers.pop(0)
+
+    answers = {"LATE": [whole[:40], whole], "CUT": [whole[:-1]] * 3, "TEXT": ['"busy"', '{"error": 1}', "[1]"], "NONE": [""]}
+    left = {}
+    grid = spark.createDataFrame([(sn, DAY, a) for sn, a in answers.items()], "sn string, day date, answers array<string>")
+    fetched = fetch_sensor_days(grid, lambda sn, day, endpoint, a: vendor(sn, day, endpoint, left.setdefault(sn, list(a))), wait_s=0.0, sleep=lambda s: None)
+    attempts, pulls = land_fetches(spark, fetched, str(tmp_path))
+    out = {r.sn: (r.attempts, r.ok, r.n_records) for r in fetch_outcomes(attempts).collect()}
+    assert out == {"LATE": (2, True, 3), "CUT": (3, False, None), "TEXT": (3, False, None), "NONE": (1, True, 0)}
+    assert pulls.count() == 3
+    kept = sorted((r.sn, r.payload) for r in quarantined_payloads(spark, str(tmp_path)).collect())
+    assert kept == sorted([("LATE", whole[:40]), *[("CUT", whole[:-1])] * 3, *[("TEXT", a) for a in answers["TEXT"]]])

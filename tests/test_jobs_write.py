@@ -72,6 +72,8 @@ def test_fetched_days_reach_the_store(spark):
     assert result.touched_days and set(result.touched_days) == set(days)
     assert (result.health["rows"], result.health["failures"], result.health["health"]) == (len(days), 2 * len(days), "degraded")
     assert {(r.sn, r.timestamp.date(), r.pm25) for r in read_store(spark, store, MINUTE_SCHEMA).collect()} == {("S01", d, 2.0) for d in days}
+    account = {(r.sn, r.attempts, r.ok, r.n_records, r.n_rows, r.n_new, r.n_known) for r in result.requests.collect()}
+    assert account == {("S01", 1, True, 2, 1, 1, 0), ("S02", 1, False, None, 0, 0, 0), ("S03", 1, False, None, 0, 0, 0)}
     rejected = spark.read.parquet(rejected_path(store)).collect()
     assert len(rejected) == len(days) and {(r.reason, r.raw_timestamp) for r in rejected} == {("invalid", "soon")}
     with pytest.raises(IngestFailed):
