@@ -6,6 +6,8 @@ one plan table (write, replace or skip) and written in one partitioned write.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -55,6 +57,30 @@ def archived_counts(files: DataFrame, archived_rows: DataFrame) -> DataFrame:
         "day", "readable", F.when(F.col("readable"), F.coalesce(F.col("_n"), F.lit(0).cast("long"))).alias("n_archive"))
 
 
+def recovery_account(lost: DataFrame, recovered: DataFrame) -> DataFrame:
+    """Rows per UTC day before a loss and after the recovery.
+
+    ``recovered`` says of each row whether it is ``restored`` from the archive. ``n_missing`` keys were lost for good.
+    """
+    flag = lambda c: c.cast("int")
+    before = lost.select("sn", "timestamp", F.lit(1).alias("before"), F.lit(0).alias("restored"), F.lit(0).alias("ingested"))
+    after = recovered.select("sn", "timestamp", F.lit(0).alias("before"), flag(F.col("restored")).alias("restored"), flag(~F.col("restored")).alias("ingested"))
+    keys = before.unionByName(after).groupBy("sn", "timestamp").agg(*(F.max(c).alias(c) for c in ("before", "restored", "ingested")))
+    return keys.groupBy(utc_day("timestamp").alias("day")).agg(
+        F.sum("before").alias("n_before"), F.sum("restored").alias("n_restored"), F.sum("ingested").alias("n_ingested"),
+        F.count_if(F.col("restored") + F.col("ingested") == 0).alias("n_missing"))
+
+
+def roundtrip_account(plan: DataFrame, store: DataFrame, restored: DataFrame, key: Sequence[str] = ("sn", "timestamp")) -> DataFrame:
+    """Per stored day: its archive action, its rows, and how many came back and came back equal (but for ``ingested_at``)."""
+    compared = [c for c in store.columns if c not in (*key, "ingested_at")]
+    back = restored.select(*key, F.struct(*compared).alias("_back"))
+    same = F.struct(*compared).eqNullSafe(F.col("_back"))
+    days = store.join(back, list(key), "full").groupBy(utc_day("timestamp").alias("day")).agg(
+        F.count("_back").alias("n_restored"), F.count_if(F.col("_back").isNotNull() & same).alias("n_identical"))
+    return plan.join(days, "day", "left").select("day", "action", "n_store", "n_restored", "n_identical")
+
+
 def action_counts(plan: DataFrame) -> DataFrame:
     """Days written, replaced and skipped (any skip action)."""
     a = F.col("action")

@@ -39,6 +39,28 @@ def load_curves(sheet: DataFrame) -> DataFrame:
     return sheet.select(*cols)
 
 
+def revised_curves(curves: DataFrame, fits: DataFrame) -> DataFrame:
+    """A calibration sheet with new fits put in.
+
+    ``fits`` has one row per ``sensor_id`` and ``pollutant`` with coefficients, ``n_hours`` and ``r2``. The first line of the
+    pair takes them; coefficients that the fit lacks stay, as do later lines of the pair, which are not in force. A fit
+    without a line adds one at the end, by sensor and pollutant.
+    """
+    pair = ["sensor_id", "pollutant"]
+    new = {"n_coloc_hours": F.col("n_hours").cast("int"), "insample_r2": F.col("r2")}
+    new |= {c: F.col(f"_{c}") for c in fits.columns if c.startswith("b_")}
+    fits = fits.withColumnsRenamed({c: f"_{c}" for c in fits.columns if c.startswith("b_")})
+    first = curves.groupBy(*pair).agg(F.min("line_no").alias("line_no"))
+    placed = first.join(fits, pair).drop(*pair)
+    kept = curves.join(placed, "line_no", "left").select(*(
+        F.coalesce(new[c], F.col(c)).alias(c) if c in new else F.col(c) for c in curves.columns))
+    last = curves.agg(F.coalesce(F.max("line_no"), F.lit(0))).first()[0]
+    place = F.row_number().over(Window.orderBy(*pair)) + F.lit(last)  # a few lines per sensor
+    added = fits.join(first, pair, "left_anti").withColumn("line_no", place.cast("long")).select(*(
+        (new[c] if c in new else F.col(c) if c in (*pair, "line_no") else F.lit(None)).cast(t).alias(c) for c, t in curves.dtypes))
+    return kept.unionByName(added)
+
+
 def curve_lines(curves: DataFrame, pollutant: str) -> DataFrame:
     """Lines whose pollutant is exactly ``pollutant``; for a repeated pair the lowest line wins."""
     w = Window.partitionBy("sensor_id").orderBy("line_no")
@@ -167,6 +189,24 @@ def calibrate_hourly(hourly: DataFrame, curves: DataFrame, cfg: RunConfig = RunC
     return calibrate(hourly, curves, cfg).select(*CALIBRATED_HOURLY_COLUMNS)
 
 
+def revision_impact(hourly: DataFrame, old: DataFrame, new: DataFrame, cfg: RunConfig = RunConfig()) -> DataFrame:
+    """What a revised curve sheet changes, per sensor and pollutant, over the same hours.
+
+    ``n_both`` hours have a value under both sheets; ``mean_old``, ``mean_new`` and ``max_abs_diff`` are taken over them.
+    ``only_old`` and ``only_new`` hours have one under that sheet alone.
+    """
+    before = calibrate(hourly, old, cfg).withColumnsRenamed({"pm25_cal": "_pm25_old", "o3_cal": "_o3_old"})
+    sides = F.explode(F.array(*(
+        F.struct(F.lit(name).alias("pollutant"), F.col(a).alias("old"), F.col(b).alias("new"))
+        for name, a, b in ((PM25, "_pm25_old", "pm25_cal"), (O3, "_o3_old", "o3_cal")))))
+    hours = calibrate(before, new, cfg).select("sn", sides.alias("v")).select("sn", "v.*")
+    both = F.col("old").isNotNull() & F.col("new").isNotNull()
+    return hours.groupBy("sn", "pollutant").agg(
+        F.count_if(both).alias("n_both"), F.count_if(F.col("old").isNotNull() & ~both).alias("only_old"),
+        F.count_if(F.col("new").isNotNull() & ~both).alias("only_new"), F.avg(F.when(both, F.col("old"))).alias("mean_old"),
+        F.avg(F.when(both, F.col("new"))).alias("mean_new"), F.max(F.abs(F.col("old") - F.col("new"))).alias("max_abs_diff"))
+
+
 def calibration_coverage(calibrated: DataFrame) -> DataFrame:
     """Hours, and hours calibrated per pollutant as counts and percentages (divisor at least 1)."""
     n = F.count(F.lit(1))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from plumeline.config import RunConfig
@@ -24,13 +24,13 @@ def status_rule(last_seen, last_pm25, pm_24h, temp_recent, as_of, cfg: RunConfig
     )
 
 
-def status_inputs(readings: DataFrame, cfg: RunConfig = RunConfig()) -> DataFrame:
+def status_inputs(readings: DataFrame, cfg: RunConfig = RunConfig(), *more: Column) -> DataFrame:
     """Per sensor: last seen, last PM time and hottest minute of the recent window, 24 h PM count.
 
     One conditional aggregation replaces three scans; it combines map-side,
     so a sensor holding most rows costs one small partial buffer per task.
     Windows are inclusive with no upper bound; ``pm_24h`` is NULL, not 0,
-    for a sensor with no row in its window.
+    for a sensor with no row in its window. ``more`` aggregates are added.
     """
     as_of = as_of_lit(cfg.as_of)
     ts = F.col("timestamp")
@@ -41,6 +41,7 @@ def status_inputs(readings: DataFrame, cfg: RunConfig = RunConfig()) -> DataFram
         F.max(F.when(recent & F.col("pm25").isNotNull(), ts)).alias("last_pm25"),
         F.max(F.when(recent, F.col("temp"))).alias("temp_recent"),
         F.sum(F.when(day, F.col("pm25").isNotNull().cast("long"))).alias("pm_24h"),
+        *more,
     )
 
 
@@ -56,6 +57,28 @@ def sensor_status(readings: DataFrame, cfg: RunConfig = RunConfig()) -> DataFram
     return finish_status(status_inputs(readings, cfg), cfg).orderBy("sn")
 
 
+#: What a status asks of the operator. A hot sensor comes back by itself.
+ACTIONS = {"offline": "site visit", "opc_down": "service call", "no_pm": "investigate"}
+
+
+def service_worklist(roster: DataFrame, readings: DataFrame, cfg: RunConfig = RunConfig()) -> DataFrame:
+    """Active sensors that need someone, those longest without PM2.5 first.
+
+    A sensor that never reported is offline. ``last_seen`` and ``last_pm`` reach over all history, NULL if there is none.
+    """
+    as_of = as_of_lit(cfg.as_of)
+    active = roster.where(F.col("retired_at").isNull() | (F.col("retired_at") > as_of)).select("sn", "site", "district")
+    last_pm = F.max(F.when(F.col("pm25").isNotNull(), F.col("timestamp"))).alias("last_pm")
+    seen = status_inputs(readings, cfg, last_pm)
+    rule = status_rule(F.col("last_seen"), F.col("last_pm25"), F.col("pm_24h"), F.col("temp_recent"), as_of, cfg)
+    status = F.when(F.col("last_seen").isNull(), "offline").otherwise(rule)
+    action = F.coalesce(*(F.when(F.col("status") == s, a) for s, a in ACTIONS.items()))
+    return (
+        active.join(seen, "sn", "left").withColumn("status", status).withColumn("action", action).where(F.col("action").isNotNull())
+        .select("sn", "site", "district", "status", "action", "last_seen", "last_pm").orderBy(F.col("last_pm").asc_nulls_first(), "sn")
+    )
+
+
 def latest_per_sensor(readings: DataFrame, cfg: RunConfig = RunConfig()) -> DataFrame:
     """The newest whole row of each sensor within ``latest_h`` hours, even if its PM is NULL.
 

@@ -18,12 +18,13 @@ from pyspark.sql import functions as F
 from plumeline.config import RunConfig
 from plumeline.functions import utc_day
 from plumeline.operators import archive as A
-from plumeline.operators.merge import restore
-from plumeline.plans.fleet import DEFAULT, tables
+from plumeline.operators.merge import GV, MV, as_state, landed_state, merge_states, restore
+from plumeline.plans.fleet import DEFAULT, guarded_readings, tables
 from plumeline.schemas import COORDINATES, MEASUREMENTS, MINUTE_COLUMNS, MINUTE_SCHEMA, WIND_COLUMNS
 from plumeline.session import checkpoint_root, run_folder
-from plumeline.sources.store import path_exists, read_store, write_days
+from plumeline.sources.store import days_of, path_exists, read_store, replace_days, write_days
 from plumeline.sources.tables import FleetTables
+from plumeline.streaming.refresh import state_schema
 
 log = logging.getLogger(__name__)
 
@@ -106,6 +107,42 @@ def restore_store(spark: SparkSession, folder: str) -> DataFrame:
     return whole
 
 
+def recover_store(spark: SparkSession, archive: DataFrame, readings: DataFrame, store_path: str, cfg: RunConfig = DEFAULT) -> DataFrame:
+    """Refill the lost minute store at ``store_path``: first from the archive, then from landed ``readings``.
+
+    Returns the recovered rows; ``restored`` says whether the key came from the archive (or was still in the store), even if
+    a landed row then changed its values. Recovering again adds no rows.
+    """
+    schema = state_schema(MINUTE_SCHEMA)
+    left = read_store(spark, store_path, MINUTE_SCHEMA)
+    replace_days(spark, as_state(restore(left, archive, cfg.as_of), MINUTE_COLUMNS), store_path)
+    days = days_of(readings)
+    rows = read_store(spark, store_path, schema, days).unionByName(landed_state(readings, cfg.as_of, MINUTE_COLUMNS))
+    if days:
+        replace_days(spark, merge_states(rows, MEASUREMENTS, COORDINATES, MINUTE_COLUMNS, keep_versions=True), store_path)
+    return read_store(spark, store_path, schema).withColumn("restored", F.col(GV) == -1).drop(MV, GV)
+
+
+def recover_lost_store(spark: SparkSession, folder: str) -> DataFrame:
+    """Per day, what a recovery from the archive and the landed records brings back of the minute store."""
+    t = tables(spark, folder)
+    archived_days = t.archive_files.where("readable").select(F.col("archive_day").alias("requested_day"))
+    readings = guarded_readings(t, DEFAULT, dedupe=False).join(archived_days, "requested_day", "left_anti")
+    checkpoint_root(spark)
+    store = os.path.join(run_folder(spark, "recover"), "sensor_data")
+    return A.recovery_account(t.minutes, recover_store(spark, readable_archive(t), readings.checkpoint(), store))
+
+
+def archive_restore_roundtrip(spark: SparkSession, folder: str) -> DataFrame:
+    """Archive the store, restore an empty store from the files, and compare both per day."""
+    t, run = tables(spark, folder), run_folder(spark, "roundtrip")
+    root, store = os.path.join(run, "archive"), os.path.join(run, "sensor_data")
+    minutes = t.minutes.select(*MINUTE_COLUMNS)
+    plan = run_archive(spark, minutes, root, None, DEFAULT)
+    restored = restore(read_store(spark, store, MINUTE_SCHEMA), read_store(spark, root, MINUTE_SCHEMA), DEFAULT.as_of)
+    return A.roundtrip_account(plan, minutes, replace_days(spark, restored, store))
+
+
 def compare_store_archive(spark: SparkSession, folder: str) -> DataFrame:
     """Row-for-row comparison of the store and the archive per day."""
     t = tables(spark, folder)

@@ -17,6 +17,7 @@ from plumeline.plans.hourly import build_hourly_table
 from plumeline.schemas import LABELLED_HOURLY_SCHEMA
 from plumeline.session import checkpoint_root, run_folder
 from plumeline.sources.store import read_store, replace_days
+from plumeline.sources.tables import read_curve_sheet, write_curve_sheet
 
 log = logging.getLogger(__name__)
 
@@ -143,25 +144,51 @@ def _fit_table(rows: DataFrame, group, y, xs, names) -> DataFrame:
         F.col("n").alias("n_hours"), "r2")
 
 
+def _o3_fits(p: DataFrame) -> DataFrame:
+    f = _fit_table(o3_training(p), ["sn"], "ref_o3", ["x_o3"], ["b_o3_ppm"])
+    return f.select("sn", F.lit("O3").alias("pollutant"), "b_intercept", "b_o3_ppm", "n_hours", "r2")
+
+
+def _pm25_fits(p: DataFrame) -> DataFrame:
+    f = _fit_table(pm_training(p), ["sn"], "ref_pm25", list(PM_INPUTS), list(PM_COEFS))
+    return f.select("sn", F.lit("PM2.5").alias("pollutant"), "b_intercept", *PM_COEFS, "n_hours", "r2")
+
+
+def _pooled_pm25_fit(p: DataFrame) -> DataFrame:
+    # Taking the key from a column keeps its joins equi-joins; a constant key would make them cross products.
+    rows = pm_training(p).withColumn("sensor_id", F.concat(F.lit(DEFAULT.pool_id), F.substring("sn", 1, 0)))
+    f = _fit_table(rows, ["sensor_id"], "ref_pm25", list(PM_INPUTS), list(PM_COEFS))
+    return f.select("sensor_id", F.lit("PM2.5").alias("pollutant"), "b_intercept", *PM_COEFS, "n_hours", "r2")
+
+
 def fit_o3_curves(spark: SparkSession, folder: str) -> DataFrame:
     """Each co-located sensor's ozone line: monitor ppm against sensor ppm."""
-    f = _fit_table(o3_training(training_pairs(spark, folder)), ["sn"], "ref_o3", ["x_o3"], ["b_o3_ppm"])
-    return f.select("sn", F.lit("O3").alias("pollutant"), "b_intercept", "b_o3_ppm", "n_hours", "r2")
+    return _o3_fits(training_pairs(spark, folder))
 
 
 def fit_pm25_curves(spark: SparkSession, folder: str) -> DataFrame:
     """Each co-located sensor's size-bin PM2.5 curve by least squares."""
-    f = _fit_table(pm_training(training_pairs(spark, folder)), ["sn"], "ref_pm25", list(PM_INPUTS), list(PM_COEFS))
-    return f.select("sn", F.lit("PM2.5").alias("pollutant"), "b_intercept", *PM_COEFS, "n_hours", "r2")
+    return _pm25_fits(training_pairs(spark, folder))
 
 
 def fit_pooled_pm25_curve(spark: SparkSession, folder: str) -> DataFrame:
     """One PM2.5 size-bin curve over all co-located sensors together."""
-    rows = pm_training(training_pairs(spark, folder))
-    # Taking the key from a column keeps its joins equi-joins; a constant key would make them cross products.
-    rows = rows.withColumn("sensor_id", F.concat(F.lit(DEFAULT.pool_id), F.substring("sn", 1, 0)))
-    f = _fit_table(rows, ["sensor_id"], "ref_pm25", list(PM_INPUTS), list(PM_COEFS))
-    return f.select("sensor_id", F.lit("PM2.5").alias("pollutant"), "b_intercept", *PM_COEFS, "n_hours", "r2")
+    return _pooled_pm25_fit(training_pairs(spark, folder))
+
+
+def revise_curve_sheet(spark: SparkSession, folder: str) -> DataFrame:
+    """Refit all curves, publish the revised calibration sheet as CSV, and return it as read back."""
+    p, path = training_pairs(spark, folder), f"{run_folder(spark, 'curves')}/calibration_curves.csv"
+    own = _pm25_fits(p).unionByName(_o3_fits(p), allowMissingColumns=True).withColumnRenamed("sn", "sensor_id")
+    fits = own.unionByName(_pooled_pm25_fit(p), allowMissingColumns=True)
+    write_curve_sheet(C.revised_curves(C.load_curves(tables(spark, folder).curve_rows), fits), path)
+    return read_curve_sheet(spark, path)
+
+
+def curve_revision_impact(spark: SparkSession, folder: str) -> DataFrame:
+    """The hourly history under the current and under the revised calibration sheet, compared per sensor."""
+    t = tables(spark, folder)
+    return C.revision_impact(build_hourly(t.minutes, DEFAULT), C.load_curves(t.curve_rows), revise_curve_sheet(spark, folder), DEFAULT)
 
 
 def chronological_split(rows: DataFrame, group, tenths: int = TRAIN_TENTHS) -> DataFrame:

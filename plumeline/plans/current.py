@@ -56,6 +56,12 @@ def status_timeline(spark: SparkSession, folder: str) -> DataFrame:
     return S.status_timeline(readings, TIMELINE_START, TIMELINE_END, DEFAULT)
 
 
+def service_worklist(spark: SparkSession, folder: str) -> DataFrame:
+    """Active sensors that need a site visit, a service call or an investigation."""
+    t = tables(spark, folder)
+    return S.service_worklist(t.roster, refreshed_minutes(t, DEFAULT), DEFAULT)
+
+
 def fleet_roster_check(spark: SparkSession, folder: str) -> DataFrame:
     """Roster against readings: silent, retired and unknown serials."""
     t = tables(spark, folder)

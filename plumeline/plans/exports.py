@@ -61,14 +61,18 @@ class Published:
 
 
 def write_dashboard(readings: DataFrame, calibrated: DataFrame, out: str, cfg: RunConfig) -> dict:
-    """latest.csv, status.csv and hourly_30d.csv, each one file in its stated row order."""
+    """latest.csv, status.csv and hourly_30d.csv in their stated row order.
+
+    The first two have a row per sensor and are one file each. The hourly extract is stored first and then written as files
+    that follow each other in order, so no task holds all of it.
+    """
     latest = S.latest_per_sensor(readings, cfg)
     status = S.sensor_status(readings, cfg)
     return {
         "latest": write_csv(latest, os.path.join(out, "latest.csv"), ["sn"]),
         "status": write_csv(status, os.path.join(out, "status.csv"), ["sn"]),
-        "hourly_30d": write_csv(hourly_extract(calibrated, cfg), os.path.join(out, "hourly_30d.csv"),
-                                ["sn", "hour_utc"]),
+        "hourly_30d": write_csv(materialised(readings.sparkSession, hourly_extract(calibrated, cfg)), os.path.join(out, "hourly_30d.csv"),
+                                ["sn", "hour_utc"], single_file=False),
     }
 
 

@@ -22,15 +22,27 @@ def read_curve_sheet(spark: SparkSession, path: str) -> DataFrame:
     """Read and validate a calibration sheet from one CSV file, its lines numbered from 1 in file order.
 
     Quoted commas, quotes and line breaks stay in their field. ``NA`` is NULL, and so is an empty number; empty text
-    stays empty. The file is read by one task, which keeps its order: a sheet has a few lines per sensor.
+    stays empty, and ``\\NA`` is the text NA. The file is read by one task, which keeps its order: a sheet has a few lines
+    per sensor.
     """
     sheet = spark.read.csv(path, header=True, multiLine=True, escape='"')
     text = {f.name for f in CURVE_SCHEMA.fields if f.dataType.typeName() == "string"}
-    cells = [F.when(F.col(f"`{c}`").isNull() & F.lit(c in text), F.lit("")).when(F.col(f"`{c}`") != "NA", F.col(f"`{c}`")).alias(c)
+    cells = [F.when(F.col(f"`{c}`").isNull() & F.lit(c in text), F.lit("")).when(F.col(f"`{c}`") != "NA", F.regexp_replace(f"`{c}`", r"^\\(\\*NA)$", "$1")).alias(c)
              for c in sheet.columns]
     return load_curves(sheet.select(*cells, (F.monotonically_increasing_id() + 1).alias("line_no")))
 
 
+def write_curve_sheet(curves: DataFrame, path: str) -> None:
+    """Write a calibration sheet as one CSV file in the order of ``line_no``, which is left out.
+
+    ``read_curve_sheet`` returns every field as it was: NULL is written as ``NA``, and a text NA (or one with backslashes
+    before it) with one more backslash.
+    """
+    text = lambda c: F.coalesce(F.regexp_replace(F.col(c).cast("string"), r"^(\\*NA)$", r"\\$1"), F.lit("NA")).alias(c)
+    lines = curves.coalesce(1).sortWithinPartitions("line_no").select(*(text(c) for c in curves.columns if c != "line_no"))
+    lines.write.csv(path, header=True, quoteAll=True, escape='"', emptyValue="", ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False)
+
+
 class FleetTables:
     """Lazy access to the tables of one folder, ``<folder>/<name>.parquet``.
 
