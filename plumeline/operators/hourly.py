@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from plumeline.config import RunConfig
@@ -45,6 +45,16 @@ def day_pm_counts(readings: DataFrame) -> DataFrame:
     return readings.groupBy("sn", utc_day("timestamp").alias("day")).agg(F.count("pm25").alias("n_pm25_day"))
 
 
+def pm_status(n_pm25: Column, day_has_pm: Column, temp_max: Column, thermal_c: float = RunConfig.thermal_c) -> Column:
+    """Why an hour has or lacks PM2.5, the first match of: ok, opc_down, thermal_cutoff, no_pm."""
+    return (
+        F.when(n_pm25 > 0, "ok")
+        .when(~day_has_pm, "opc_down")
+        .when(temp_max >= F.lit(thermal_c), "thermal_cutoff")
+        .otherwise("no_pm")
+    )
+
+
 def label_hours(hourly: DataFrame, thermal_c: float = RunConfig.thermal_c, min_obs: int = RunConfig.min_obs) -> DataFrame:
     """Add ``pm_status`` (first match wins) and ``hour_complete`` to rolled-up hours.
 
@@ -53,13 +63,7 @@ def label_hours(hourly: DataFrame, thermal_c: float = RunConfig.thermal_c, min_o
     ``hour_complete`` counts rows, not PM values, and never filters.
     """
     day = Window.partitionBy("sn", "_day")
-    day_pm = F.sum("n_pm25").over(day)
-    status = (
-        F.when(F.col("n_pm25") > 0, "ok")
-        .when(day_pm == 0, "opc_down")
-        .when(F.col("temp_max") >= F.lit(thermal_c), "thermal_cutoff")
-        .otherwise("no_pm")
-    )
+    status = pm_status(F.col("n_pm25"), F.sum("n_pm25").over(day) > 0, F.col("temp_max"), thermal_c)
     return (
         hourly.withColumn("_day", utc_day("hour_utc"))
         .withColumn("pm_status", status)

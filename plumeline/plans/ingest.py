@@ -246,7 +246,7 @@ def relabel(spark: SparkSession, store: DataFrame, hourly_path: str, pairs: Data
     days = sorted({r["day"] for r in pairs.select("day").distinct().collect()})
     rows = store.where(utc_day("timestamp").isin(days)) if days else store.where(F.lit(False))
     fresh = build_hourly(rows, cfg)
-    replace_days(spark, fresh, hourly_path, time_col="hour_utc")
+    replace_days(spark, fresh, hourly_path, time_col="hour_utc", emptied=days)
     return fresh.join(pairs, [fresh.sn == pairs.sn, utc_day(fresh.hour_utc) == pairs.day],
                       "left_semi")
 

@@ -21,6 +21,7 @@ NAMES = (
     "archive_wind_days", "compare_store_archive", "status_timeline", "wind_ingest_report", "stream_status",
     "load_curves", "write_manifest", "export_dashboard", "channel_coverage",
     "stream_refresh", "store_span", "sensor_status", "latest_per_sensor",
+    "compact_landing", "withdraw_bad_pulls", "first_published_hours",
 )
 
 

@@ -150,9 +150,11 @@ def write_days(df: DataFrame, path: str, time_col: str = "timestamp", sort: Sequ
 
 
 def replace_days(spark: SparkSession, df: DataFrame, path: str, time_col: str = "timestamp", sort: Sequence[str] | None = None,
-                 whole: bool = False, note: dict | None = None) -> DataFrame:
+                 whole: bool = False, note: dict | None = None, emptied: Iterable[dt.date] = ()) -> DataFrame:
     """Put the days of ``df`` in force in the store at ``path``; with ``whole``, all others go.
 
+    Days of ``emptied`` go too, unless ``df`` has rows of them.
+
     Rows are dealt to tasks by day, large days to several, so the number of files follows the data. ``note`` is kept with
     the commit (default: the last one's). ``df`` may read the store itself. Returns the written rows.
     """
@@ -163,7 +165,8 @@ def replace_days(spark: SparkSession, df: DataFrame, path: str, time_col: str =
     fs, pattern = _files(spark, f"{folder}/{DAY}=*")
     written = {f.getPath().getName().split("=")[1]: version for f in fs.globStatus(pattern) or []}
     _own_files.update(_day_folder(path, d, v) for d, v in written.items())
-    days = (dict.fromkeys(day_versions(spark, path)) if whole else before.days) | written
+    gone = day_versions(spark, path) if whole else [d.isoformat() for d in emptied]
+    days = ({} if whole else before.days) | dict.fromkeys(gone) | written
     superseded = [_day_folder(path, d, v) for d, v in before.days.items() if v and days.get(d) != v]
     _publish(spark, path, Commit(before.number + 1, days, before.note if note is None else note, superseded))
     _delete_own(spark, [*before.superseded, _commit_file(path, before.number - 1)])

@@ -2,9 +2,9 @@
 
 from __future__ import annotations
 
-from plumeline.plans import archive, calibration, current, exports, health, hourly, ingest, streams, wind
+from plumeline.plans import archive, calibration, current, exports, health, hourly, ingest, landing, research, streams, wind
 
-MODULES = (archive, calibration, current, exports, health, hourly, ingest, streams, wind)
+MODULES = (archive, calibration, current, exports, health, hourly, ingest, landing, research, streams, wind)
 
 
 def job(name: str):
