@@ -85,12 +85,11 @@ def ols_fit(rows: DataFrame, group: Sequence[str], y: str, xs: Sequence[str]) ->
         *[F.sum(cx[i] * cx[j]).alias(f"_s{i}_{j}") for (i, j) in _pairs(p)],
         *[F.sum(cx[i] * cy).alias(f"_sy{i}") for i in range(p)],
     )
-    fields = [sums.schema[g] for g in group] + [T.StructField(f"_b{i}", T.DoubleType()) for i in range(p + 1)]
+    keep = [*group, "_n"]
+    fields = [sums.schema[c] for c in keep] + [T.StructField(f"_b{i}", T.DoubleType()) for i in range(p + 1)]
     fields.append(T.StructField("_ok", T.BooleanType()))
-    keep = list(group)
     solved = sums.mapInPandas(_solve_batches(xs, keep), T.StructType(fields))
-    n = sums.select(*group, "_n")
-    return solved.where(F.col("_ok")).drop("_ok").join(n, group).withColumnRenamed("_n", "n")
+    return solved.where(F.col("_ok")).select(*group, *[f"_b{i}" for i in range(p + 1)], F.col("_n").alias("n"))
 
 
 def predict(rows: DataFrame, fit: DataFrame, xs: Sequence[str]) -> F.Column:
@@ -108,11 +107,8 @@ def r_squared(rows: DataFrame, fit: DataFrame, group: Sequence[str], y: str, xs:
     """
     group = list(group)
     j = rows.join(fit.select(*group, *[f"_b{i}" for i in range(len(xs) + 1)]), group)
-    mean = j.groupBy(*group).agg(F.avg(y).alias("_ym"))
-    j = j.join(mean, group)
     res = F.col(y) - predict(j, fit, xs)
-    dev = F.col(y) - F.col("_ym")
     g = j.groupBy(*group).agg(F.count(F.lit(1)).alias("n_rows"), F.sum(res * res).alias("_sse"),
-                              F.sum(dev * dev).alias("_sst"))
+                              (F.var_pop(y) * F.count(y)).alias("_sst"))
     r2 = F.when(F.col("_sst") > 0, F.lit(1.0) - F.col("_sse") / F.col("_sst"))
     return g.select(*group, "n_rows", r2.alias("r2"))
