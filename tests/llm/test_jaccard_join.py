@@ -4,12 +4,14 @@ from __future__ import annotations
 
 import random
 import re
+from pathlib import Path
 
 import numpy as np
 import pytest
 
 from plumeline.llm import jaccard_join
 from plumeline.llm.jaccard_join import Threshold, light_limit, signature, similar_documents
+from plumeline.session import checkpoint_root
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, node long, n long, id string"
 
@@ -91,5 +93,15 @@ def test_repeated_rows_and_ids(spark):
     )
 
 
+def test_stores_little_besides_the_texts(spark):
+    """Texts that share nothing leave their sizes and bitmaps behind, not the lists they were posted to."""
+    rng = random.Random(8)
+    texts = [" ".join(f"w{rng.randrange(10**6)}" for _ in range(2000)) for _ in range(60)]
+    stored = lambda: sum(f.stat().st_size for f in Path(checkpoint_root(spark).removeprefix("file:")).rglob("*.parquet"))
+    df, before = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").coalesce(2), stored()
+    assert similar_documents(df).where("id = component_id and n_links = 0").count() == 60
+    assert stored() - before < sum(map(len, texts)) / 10
+
+
 def test_empty_table(spark):
     assert similar_documents(spark.createDataFrame([], "doc_id long, text string")).count() == 0
