@@ -11,7 +11,7 @@ import sentencepiece
 from pyspark.sql import functions as F
 
 from plumeline.llm.main_text import extracted_text, main_text
-from plumeline.llm.piece_tokenizer import build_tokenizer, decoded, disagreements, encoded, ids_crc32
+from plumeline.llm.piece_tokenizer import build_tokenizer, decoded, disagreements, encoded, encoded_words, ids_crc32, opening_ids
 from plumeline.llm.url_filter import judge_urls
 
 LONG = "A sentence with some words, and more of them. " * 4
@@ -104,6 +104,23 @@ def test_pieces_match_sentencepiece(spark):
     assert [got[i].crc for i in range(len(TEXTS))] == [zlib.crc32(struct.pack(f"<{len(x)}I", *x)) for x in map(other.encode, TEXTS)]
 
 
+def test_words_encoded_together_keep_their_own_ids():
+    """Words with spaces, markers or unknown characters among others, in much less time than one by one."""
+    with open(MODEL, "rb") as f:
+        tokenizer = build_tokenizer(f.read())
+    words = [w for i in range(20_000) for w in (f"made{i * 7919 % 99991}up", TEXTS[i % len(TEXTS)][:20])]
+
+    def timed(encode):
+        start = time.process_time()
+        return encode(), time.process_time() - start
+
+    opens = opening_ids(tokenizer)
+    assert encoded_words(tokenizer, opens, words[:2000]) == [struct.pack(f"<{len(x)}I", *x) for x in (tokenizer.encode(w).ids for w in words[:2000])]
+    together = min(timed(lambda: encoded_words(tokenizer, opens, words[::2]))[1] for _ in range(3))
+    alone = min(timed(lambda: [e.ids for w in words[::2] for e in tokenizer.encode_batch_fast([w])])[1] for _ in range(3))
+    assert together < 0.8 * alone
+
+
 def test_stored_ids_decode_as_in_sentencepiece(spark):
     """Lists with control and unknown ids, or cut within a character."""
     spark.sparkContext.addFile(MODEL)
