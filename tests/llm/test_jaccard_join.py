@@ -7,6 +7,7 @@ import re
 from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from plumeline.llm import jaccard_join
@@ -105,3 +106,15 @@ def test_stores_little_besides_the_texts(spark):
 
 def test_empty_table(spark):
     assert similar_documents(spark.createDataFrame([], "doc_id long, text string")).count() == 0
+
+
+def test_posts_of_a_batch_leave_in_parts():
+    texts = [" ".join(f"w{i}x{j}" for j in range(900)) for i in range(1000)]  # made up; no two share a word
+    texts += texts[:10]
+    parts = list(jaccard_join._posts(5, 80)(iter([pa.record_batch({"text": texts})])))
+    most = max(len(k) for part in parts for k in part["keys"])
+    assert len(parts) > 1 and all(len(part["keys"].flatten()) < jaccard_join.POSTS_TOGETHER + 2 * most for part in parts)
+    got = [(part, need, k) for b in parts for part, need, keys in zip(*(b[c].to_pylist() for c in ("part", "need", "keys"))) for k in keys]
+    sets = [s for _, s in jaccard_join.shingle_sets(pa.array(texts[:1000]), 5)]
+    want = [(part, need, k) for s in sets for part, (need, keys) in enumerate(signature(s, 80)) for k in keys.view(np.int64).tolist()]
+    assert got == want
